@@ -22,9 +22,12 @@ def missing_to_null(c: Column | str) -> Column:
     return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+_WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WHITESPACE))
 
 
 def _int(c: Column) -> Column:
@@ -38,17 +41,38 @@ def _make_ts(y: Column, m: Column, d: Column, hh: Column, mi: Column, ss: Column
     return F.when(ok, F.try_make_timestamp_ntz(y, m, d, hh, mi, ss))
 
 
-# Occurrence time forms accepted by parse_timestamp.
-_YMD = r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
-_MDY = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
-_ISO_OFFSET = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})(?:Z|[+-]\d{2}:?\d{2})$"
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of one Column).
+
+    Spark does not share a subexpression between the branches of a CASE, so
+    an expensive value used in several branches is bound to a lambda
+    variable instead of being repeated.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _digits(s: Column) -> Column:
+    return F.regexp_extract_all(s, F.lit(r"\d+"), 0)
+
+
+def _ts_from_digits(order: tuple[int, int, int]):
+    """Build a timestamp from digit runs: date parts in ``order``, then hour, minute, second."""
+    def build(n: Column) -> Column:
+        def part(i: int, default: str | None = None) -> Column:
+            v = F.get(n, i)
+            return v if default is None else F.coalesce(v, F.lit(default))
+        y, m, d = (part(i) for i in order)
+        return _make_ts(y, m, d, part(3, "0"), part(4, "0"), part(5, "0"))
+    return build
 
 
-def _group(s: Column, pattern: str, idx: int, default: str | None = None) -> Column:
-    g = F.regexp_extract(s, pattern, idx)
-    if default is None:
-        return g
-    return F.when(g == "", F.lit(default)).otherwise(g)
+# Occurrence time forms accepted by parse_timestamp, with the order of year,
+# month and day among their digit runs.
+_TS_FORMS = [
+    (r"^\d{4}([-/])\d{1,2}\1\d{1,2}(?: \d{1,2}:\d{1,2}(?::\d{1,2})?)?$", (0, 1, 2)),
+    (r"^\d{1,2}/\d{1,2}/\d{4}(?: \d{1,2}:\d{1,2}(?::\d{1,2})?)?$", (2, 0, 1)),
+    (r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}(?:Z|[+-]\d{2}:?\d{2})$", (0, 1, 2)),
+]
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -59,28 +83,17 @@ def parse_timestamp(c: Column | str) -> Column:
     ``y-M-dTH:m:s`` with a UTC offset, which is dropped so the written clock
     time is kept.  A date alone is midnight.  Anything else is NULL.
     """
-    s = strip_whitespace(c)
-    ymd = _make_ts(
-        _group(s, _YMD, 1), _group(s, _YMD, 3), _group(s, _YMD, 4),
-        _group(s, _YMD, 5, "0"), _group(s, _YMD, 6, "0"), _group(s, _YMD, 7, "0"),
-    )
-    mdy = _make_ts(
-        _group(s, _MDY, 3), _group(s, _MDY, 1), _group(s, _MDY, 2),
-        _group(s, _MDY, 4, "0"), _group(s, _MDY, 5, "0"), _group(s, _MDY, 6, "0"),
-    )
-    iso = _make_ts(
-        _group(s, _ISO_OFFSET, 1), _group(s, _ISO_OFFSET, 2), _group(s, _ISO_OFFSET, 3),
-        _group(s, _ISO_OFFSET, 4), _group(s, _ISO_OFFSET, 5), _group(s, _ISO_OFFSET, 6),
-    )
-    return (
-        F.when(s.rlike(_YMD), ymd)
-        .when(s.rlike(_MDY), mdy)
-        .when(s.rlike(_ISO_OFFSET), iso)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
-
-
-_DATE_PREFIX = r"(?s)^(\d{4})-(\d{1,2})-(\d{1,2})(?:[ T].*)?$"
+    def by_form(s: Column) -> Column:
+        expr = None
+        for pattern, order in _TS_FORMS:
+            ts = bind(_digits(s), _ts_from_digits(order))
+            expr = F.when(s.rlike(pattern), ts) if expr is None else expr.when(s.rlike(pattern), ts)
+        return expr.otherwise(F.lit(None).cast("timestamp_ntz"))
+
+    return bind(strip_whitespace(c), by_form)
+
+
+_DATE_PREFIX = r"(?s)^\d{4}-\d{1,2}-\d{1,2}(?:[ T].*)?$"
 
 
 def normalize_date(c: Column | str) -> Column:
@@ -89,12 +102,15 @@ def normalize_date(c: Column | str) -> Column:
     The date may stand alone or be followed by a space or ``T`` and anything
     else, which is ignored.  Other forms and impossible dates give NULL.
     """
-    s = strip_whitespace(c)
-    y = _int(F.regexp_extract(s, _DATE_PREFIX, 1))
-    m = _int(F.regexp_extract(s, _DATE_PREFIX, 2))
-    d = _int(F.regexp_extract(s, _DATE_PREFIX, 3))
-    ts = F.when((y >= 1), F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
-    return F.when(s.rlike(_DATE_PREFIX), ts.cast("date")).otherwise(F.lit(None).cast("date"))
+    def from_text(s: Column) -> Column:
+        def build(n: Column) -> Column:
+            y, m, d = (_int(F.get(n, i)) for i in range(3))
+            return F.when(y >= 1, F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+        head = F.substring(s, 1, 10)
+        return F.when(s.rlike(_DATE_PREFIX), bind(_digits(head), build).cast("date")).otherwise(
+            F.lit(None).cast("date"))
+
+    return bind(strip_whitespace(c), from_text)
 
 
 # A decimal number with optional sign, fraction and exponent.
@@ -164,16 +180,19 @@ def _make_date(y: Column, m: Column, d: Column) -> Column:
 
 def parse_request_day(c: Column | str) -> Column:
     """The DATE a day request names, or NULL when it names no valid day."""
-    s = strip_whitespace(c)
-    return (
-        F.when(s.rlike(_REQ_YMD), _make_date(
-            F.regexp_extract(s, _REQ_YMD, 1), F.regexp_extract(s, _REQ_YMD, 3),
-            F.regexp_extract(s, _REQ_YMD, 4)))
-        .when(s.rlike(_REQ_MDY), _make_date(
-            F.regexp_extract(s, _REQ_MDY, 3), F.regexp_extract(s, _REQ_MDY, 1),
-            F.regexp_extract(s, _REQ_MDY, 2)))
-        .when(s.rlike(_REQ_COMPACT), _make_date(
-            F.regexp_extract(s, _REQ_COMPACT, 1), F.regexp_extract(s, _REQ_COMPACT, 2),
-            F.regexp_extract(s, _REQ_COMPACT, 3)))
-        .otherwise(F.lit(None).cast("date"))
-    )
+    def build(order: tuple[int, int, int]):
+        def make(n: Column) -> Column:
+            y, m, d = (F.get(n, i) for i in order)
+            return _make_date(y, m, d)
+        return make
+
+    def from_text(s: Column) -> Column:
+        compact = F.array(F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))
+        return (
+            F.when(s.rlike(_REQ_YMD), bind(_digits(s), build((0, 1, 2))))
+            .when(s.rlike(_REQ_MDY), bind(_digits(s), build((2, 0, 1))))
+            .when(s.rlike(_REQ_COMPACT), bind(compact, build((0, 1, 2))))
+            .otherwise(F.lit(None).cast("date"))
+        )
+
+    return bind(strip_whitespace(c), from_text)
