@@ -39,23 +39,33 @@ from velotrack.schema import (
 
 CHUNK_LINES = 1 << 16
 
-# One CSV field after a comma or at the start: either a quoted field (runs of
-# non-quotes or doubled quotes, possessive so long fields do not recurse) or
-# unquoted text up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# Widest record read, in fields; wider records keep their first fields.
+MAX_FIELDS = 64
+# The CSV dialect of deliveries.  A small input buffer matters: the parser
+# allocates it for every record it reads.
+CSV_RECORD_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+                      "inputBufferSize": "4096"}
 
 
-def split_csv_record(text: Column) -> Column:
-    """The fields of one CSV record as ARRAY<STRING>.
+def parse_csv_record(text: Column, max_fields: int = MAX_FIELDS) -> Column:
+    """One CSV record parsed into a STRUCT of ``max_fields`` string fields ``f0, f1, ...``.
 
     Empty fields are NULL; quoted fields lose their quotes and doubled quotes
-    become one quote; line breaks inside quotes are kept.
+    become one quote; line breaks inside quotes are kept; white space is kept.
     """
-    raw = F.regexp_extract_all(text, F.lit(_CSV_FIELD), 1)
-    return F.transform(raw, lambda x: F.when(
-        x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
-        F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')),
-    ).otherwise(F.nullif(x, F.lit(""))))
+    schema = ", ".join(f"f{i} STRING" for i in range(max_fields))
+    return F.from_csv(text, schema, CSV_RECORD_OPTIONS)
+
+
+def with_csv_fields(df: DataFrame, text: str, out: str, max_fields: int = MAX_FIELDS) -> DataFrame:
+    """Add ``out``: the fields of the CSV record in column ``text`` as ARRAY<STRING>.
+
+    The record is parsed in one projection and its fields are gathered in the
+    next, so the parser runs once per record.
+    """
+    parsed = df.withColumn("_csv", parse_csv_record(F.col(text), max_fields))
+    fields = F.array(*[F.col("_csv")[f"f{i}"] for i in range(max_fields)])
+    return parsed.withColumn(out, fields).drop("_csv")
 
 
 def _strip_final_cr(c: Column) -> Column:
@@ -95,10 +105,10 @@ def landing_records(
             FILE_PATH, "_chunk",
             F.coalesce(F.sum("_odd_n").over(earlier_chunks), F.lit(0)).alias("_odd_before"),
             (F.sum("_odd_n").over(whole_file) % 2).alias("_file_open"),
-            split_csv_record(_strip_final_cr(F.max("_hdr").over(whole_file)))
-            .alias("header"),
+            _strip_final_cr(F.max("_hdr").over(whole_file)).alias("_header_text"),
         )
     )
+    chunk_odd = with_csv_fields(chunk_odd, "_header_text", "header").drop("_header_text")
 
     # Level two: running parity inside the chunk decides where records start.
     in_chunk = Window.partitionBy(FILE_PATH, "_chunk").orderBy(LINE_NO)
@@ -172,20 +182,23 @@ def landing_records(
 def map_by_header(records: DataFrame) -> DataFrame:
     """Map each record's fields to the master columns by its file's header.
 
-    A column missing from the header is NULL; numeric columns are read with the
-    master's types.
+    The record is parsed once into an array of fields; each master column
+    takes the field at its position in the file's header.  A column missing
+    from the header is NULL, and numeric columns are read with the master's
+    types.
     """
-    fields = split_csv_record(F.col("text"))
-    with_fields = records.withColumn("_fields", fields)
+    with_fields = with_csv_fields(records, "text", "_fields").withColumn(
+        # array_position is 0 when the column is absent, so get() gives NULL.
+        "_pos", F.array(*[F.array_position(F.col("header"), F.lit(n)).cast("int")
+                          for n in MASTER_COLUMNS]))
     cols = []
-    for name in MASTER_COLUMNS:
-        pos = F.array_position(F.col("header"), F.lit(name))
-        value = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+    for i, name in enumerate(MASTER_COLUMNS):
+        value = F.get(F.col("_fields"), F.col("_pos")[i] - 1)
         dtype = MASTER_TYPES[name]
         if not isinstance(dtype, T.StringType):
             value = value.try_cast(dtype)
         cols.append(value.alias(name))
-    keep = [c for c in records.columns if c not in ("text", "header", "_fields")]
+    keep = [c for c in records.columns if c not in ("text", "header")]
     return with_fields.select(*keep, *cols)
 
 
@@ -205,9 +218,9 @@ def scan_landing(lines: DataFrame, keep_file_columns: bool = False) -> DataFrame
 
 def has_column(lines: DataFrame, name: str) -> DataFrame:
     """Per file, whether its header names ``name`` (exact, case-sensitive)."""
-    header = split_csv_record(_strip_final_cr(F.col(LINE)))
-    return lines.where(F.col(LINE_NO) == 1).select(
-        FILE_PATH, F.array_contains(header, F.lit(name)).alias("has_column"))
+    first = lines.where(F.col(LINE_NO) == 1).select(FILE_PATH, _strip_final_cr(F.col(LINE)).alias("_h"))
+    return with_csv_fields(first, "_h", "_names").select(
+        FILE_PATH, F.array_contains(F.col("_names"), F.lit(name)).alias("has_column"))
 
 
 # ---------------------------------------------------------------------------
