@@ -336,3 +336,159 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
+
+
+# --- SQL statements of the same results, for checking the jobs with DuckDB -----
+# They run over the input tables registered as views under their names.
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"))
+
+
+def _nulled(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_TOKENS_SQL}) THEN NULL ELSE {col} END"
+
+
+def _trimmed(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _date_sql(expr: str) -> str:
+    t = _trimmed(expr)
+    return (f"CASE WHEN regexp_full_match({t}, '(?s)\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}([ T].*)?') "
+            f"AND CAST(regexp_extract({t}, '^(\\d{{4}})', 1) AS INT) >= 1 "
+            f"THEN TRY_CAST(printf('%04d-%02d-%02d', "
+            f"CAST(regexp_extract({t}, '^(\\d+)-(\\d+)-(\\d+)', 1) AS INT), "
+            f"CAST(regexp_extract({t}, '^(\\d+)-(\\d+)-(\\d+)', 2) AS INT), "
+            f"CAST(regexp_extract({t}, '^(\\d+)-(\\d+)-(\\d+)', 3) AS INT)) AS DATE) END")
+
+
+def _timestamp_sql(expr: str) -> str:
+    t = _trimmed(expr)
+    n = f"regexp_extract_all({t}, '\\d+')"
+    time_part = "( \\d{1,2}:\\d{1,2}(:\\d{1,2})?)?"
+
+    def build(y: int, m: int, d: int) -> str:
+        return (f"CASE WHEN TRY_CAST({n}[{y}] AS INT) >= 1 "
+                f"AND coalesce(TRY_CAST({n}[4] AS INT), 0) < 24 "
+                f"AND coalesce(TRY_CAST({n}[5] AS INT), 0) < 60 "
+                f"AND coalesce(TRY_CAST({n}[6] AS INT), 0) < 60 "
+                f"THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d', TRY_CAST({n}[{y}] AS INT), "
+                f"TRY_CAST({n}[{m}] AS INT), TRY_CAST({n}[{d}] AS INT), "
+                f"coalesce(TRY_CAST({n}[4] AS INT), 0), coalesce(TRY_CAST({n}[5] AS INT), 0), "
+                f"coalesce(TRY_CAST({n}[6] AS INT), 0)) AS TIMESTAMP) END")
+
+    return (f"CASE WHEN regexp_full_match({t}, '(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}|\\d{{4}}/\\d{{1,2}}/\\d{{1,2}})"
+            f"{time_part}') THEN {build(1, 2, 3)} "
+            f"WHEN regexp_full_match({t}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}{time_part}') THEN {build(3, 1, 2)} "
+            f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}T\\d{{1,2}}:\\d{{1,2}}:\\d{{1,2}}"
+            f"(Z|[+-]\\d{{2}}:?\\d{{2}})') THEN {build(1, 2, 3)} END")
+
+
+RECODED_PREMISES_SQL = f"""
+SELECT ROW_ID,
+       CASE p WHEN 'Apartment' THEN 'Residential' WHEN 'House' THEN 'Residential'
+              WHEN 'Transit' THEN 'Other' WHEN 'Educational' THEN 'Commercial' ELSE p END
+         AS PREMISES_TYPE
+FROM (SELECT ROW_ID, {_nulled('PREMISES_TYPE')} AS p FROM theft_master)
+"""
+
+FILLED_CATEGORIES_SQL = f"""
+SELECT ROW_ID,
+       coalesce({_nulled('BIKE_TYPE')}, 'UNKNOWN') AS BIKE_TYPE,
+       coalesce({_nulled('LOCATION_TYPE')}, 'UNKNOWN') AS LOCATION_TYPE,
+       coalesce(CASE p WHEN 'Apartment' THEN 'Residential' WHEN 'House' THEN 'Residential'
+                       WHEN 'Transit' THEN 'Other' WHEN 'Educational' THEN 'Commercial' ELSE p END,
+                'Other') AS PREMISES_TYPE
+FROM (SELECT *, {_nulled('PREMISES_TYPE')} AS p FROM theft_master)
+"""
+
+VALIDATED_SPEEDS_SQL = """
+SELECT ROW_ID,
+       CASE WHEN regexp_full_match(BIKE_SPEED, '[0-9]+(\\.[0-9]+)?') THEN CAST(BIKE_SPEED AS DOUBLE) END
+         AS BIKE_SPEED
+FROM theft_master
+"""
+
+VALID_SPEED_ROWS_SQL = f"""
+SELECT * FROM ({VALIDATED_SPEEDS_SQL}) WHERE BIKE_SPEED IS NOT NULL
+"""
+
+DECLARED_VALUES_SQL = f"""
+SELECT ROW_ID,
+       CASE WHEN c IS NULL THEN 0.0
+            WHEN regexp_full_match({_trimmed('c')}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST({_trimmed('c')} AS DOUBLE) END AS BIKE_COST
+FROM (SELECT ROW_ID, {_nulled('BIKE_COST')} AS c FROM theft_master)
+"""
+
+NORMALIZED_DATES_SQL = f"""
+SELECT ROW_ID, {_date_sql(_nulled('OCC_DATE'))} AS OCC_DATE,
+       {_date_sql(_nulled('REPORT_DATE'))} AS REPORT_DATE
+FROM theft_master
+"""
+
+REPORTING_DELAYS_SQL = f"""
+SELECT ROW_ID, CAST(date_diff('day', OCC_DATE, REPORT_DATE) * 24 AS DOUBLE) AS REPORT_DELAY
+FROM ({NORMALIZED_DATES_SQL})
+"""
+
+OCCURRENCE_TIMES_SQL = f"""
+SELECT ROW_ID, {_timestamp_sql(_nulled('OCC_DATE'))} AS occ_ts FROM theft_master
+"""
+
+DATED_ROWS_SQL = f"""
+SELECT * FROM ({OCCURRENCE_TIMES_SQL}) WHERE occ_ts IS NOT NULL
+"""
+
+DAY_SLICE_SQL = f"""
+SELECT * FROM ({DATED_ROWS_SQL})
+WHERE occ_ts >= TIMESTAMP '{DEFAULT_DAY} 00:00:00'
+  AND occ_ts < TIMESTAMP '{DEFAULT_DAY} 00:00:00' + INTERVAL 1 DAY
+"""
+
+CASES_PER_DAY_SQL = f"""
+WITH days AS (SELECT CAST(occ_ts AS DATE) AS day FROM ({DATED_ROWS_SQL})),
+     counts AS (SELECT day, count(*) AS n FROM days GROUP BY day),
+     span AS (SELECT min(day) AS lo, max(day) AS hi FROM days)
+SELECT CAST(g.day AS DATE) AS day, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) AS g(day)
+LEFT JOIN counts c ON c.day = CAST(g.day AS DATE)
+"""
+
+AREA_CODE_PROBLEMS_SQL = """
+SELECT m.ROW_ID, m.HOOD_ID, m.DIVISION,
+       CASE WHEN n.HOOD_ID IS NULL THEN 'unknown_hood' ELSE 'division_mismatch' END AS problem
+FROM theft_master m LEFT JOIN neighbourhoods n ON m.HOOD_ID = n.HOOD_ID
+WHERE m.HOOD_ID IS NOT NULL
+  AND (n.HOOD_ID IS NULL
+       OR (m.DIVISION IS NOT NULL AND m.DIVISION <> 'NSA'
+           AND lower(trim(m.DIVISION, ' ')) <> lower(n.DIVISION)))
+"""
+
+LATE_FILES_SQL = """
+SELECT FILE_PATH, OCC_DAY,
+       CAST(epoch_us(max(LANDED_AT)) - epoch_us(CAST(strptime(OCC_DAY, '%Y%m%d') AS TIMESTAMP)
+            + INTERVAL 1 DAY) AS DOUBLE) / 3.6e9 AS hours_late
+FROM landed_lines
+GROUP BY FILE_PATH, OCC_DAY
+HAVING hours_late > 24
+"""
+
+REDELIVERED_DAYS_SQL = """
+WITH files AS (
+  SELECT OCC_DAY, FILE_PATH, min(BATCH_TS) AS batch FROM landed_lines GROUP BY OCC_DAY, FILE_PATH
+), days AS (
+  SELECT OCC_DAY, count(*) AS deliveries, min(batch) AS first_batch, max(batch) AS last_batch
+  FROM files GROUP BY OCC_DAY HAVING count(*) > 1
+), per_line AS (
+  SELECT OCC_DAY, LINE_NO, count(*) AS n,
+         count(DISTINCT LINE) = 1 AND count(DISTINCT TERMINATED) = 1 AS same
+  FROM landed_lines GROUP BY OCC_DAY, LINE_NO
+)
+SELECT d.OCC_DAY, CAST(d.deliveries AS BIGINT) AS deliveries, d.first_batch, d.last_batch,
+       bool_and(p.same AND p.n = d.deliveries) AS identical
+FROM days d JOIN per_line p ON p.OCC_DAY = d.OCC_DAY
+GROUP BY d.OCC_DAY, d.deliveries, d.first_batch, d.last_batch
+"""
