@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velotrack.functions.columns import bind
 from velotrack.schema import (
     BATCH_TS,
     FILE_PATH,
@@ -57,15 +58,20 @@ def parse_csv_record(text: Column, max_fields: int = MAX_FIELDS) -> Column:
     return F.from_csv(text, schema, CSV_RECORD_OPTIONS)
 
 
-def with_csv_fields(df: DataFrame, text: str, out: str, max_fields: int = MAX_FIELDS) -> DataFrame:
-    """Add ``out``: the fields of the CSV record in column ``text`` as ARRAY<STRING>.
+def csv_fields(text: Column, max_fields: int = MAX_FIELDS) -> Column:
+    """The fields of the CSV record ``text`` as ARRAY<STRING>, parsed once.
 
-    The record is parsed in one projection and its fields are gathered in the
-    next, so the parser runs once per record.
+    The parsed struct is bound to a lambda variable before its fields are
+    read.  Reading ``from_csv(...).fN`` directly would let the optimizer
+    prune the parser's schema per field and parse the record once per field.
     """
-    parsed = df.withColumn("_csv", parse_csv_record(F.col(text), max_fields))
-    fields = F.array(*[F.col("_csv")[f"f{i}"] for i in range(max_fields)])
-    return parsed.withColumn(out, fields).drop("_csv")
+    return bind(parse_csv_record(text, max_fields),
+                lambda rec: F.array(*[rec[f"f{i}"] for i in range(max_fields)]))
+
+
+def with_csv_fields(df: DataFrame, text: str, out: str, max_fields: int = MAX_FIELDS) -> DataFrame:
+    """Add ``out``: the fields of the CSV record in column ``text`` as ARRAY<STRING>."""
+    return df.withColumn(out, csv_fields(F.col(text), max_fields))
 
 
 def _strip_final_cr(c: Column) -> Column:
@@ -96,19 +102,16 @@ def landing_records(
     earlier_chunks = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = Window.partitionBy(FILE_PATH)
 
-    # Level one: quote parity carried into each chunk, and the file's header.
+    # Level one: quote parity carried into each chunk.
     chunk_odd = (
         base.groupBy(FILE_PATH, "_chunk")
-        .agg(F.sum("_odd").alias("_odd_n"),
-             F.max(F.when(F.col(LINE_NO) == 1, F.col(LINE))).alias("_hdr"))
+        .agg(F.sum("_odd").alias("_odd_n"))
         .select(
             FILE_PATH, "_chunk",
             F.coalesce(F.sum("_odd_n").over(earlier_chunks), F.lit(0)).alias("_odd_before"),
             (F.sum("_odd_n").over(whole_file) % 2).alias("_file_open"),
-            _strip_final_cr(F.max("_hdr").over(whole_file)).alias("_header_text"),
         )
     )
-    chunk_odd = with_csv_fields(chunk_odd, "_header_text", "header").drop("_header_text")
 
     # Level two: running parity inside the chunk decides where records start.
     in_chunk = Window.partitionBy(FILE_PATH, "_chunk").orderBy(LINE_NO)
@@ -124,16 +127,21 @@ def landing_records(
         "_starts_incl": F.sum(is_start.cast("long")).over(upto_line),
         "_last_start": F.max(F.when(is_start, F.col(LINE_NO))).over(upto_line),
     })
+    # The file's header travels with the second chunk table, which is joined
+    # after the shuffle, so it is never shuffled with the lines.
     chunk_starts = (
         starts.groupBy(FILE_PATH, "_chunk")
-        .agg(F.max("_starts_incl").alias("_starts_n"), F.max("_last_start").alias("_ls"))
+        .agg(F.max("_starts_incl").alias("_starts_n"), F.max("_last_start").alias("_ls"),
+             F.max(F.when(F.col(LINE_NO) == 1, F.col(LINE))).alias("_hdr"))
         .select(
             FILE_PATH, "_chunk",
             F.coalesce(F.sum("_starts_n").over(earlier_chunks), F.lit(0)).alias("_starts_before"),
             F.max("_ls").over(earlier_chunks).alias("_ls_before"),
             F.max("_ls").over(whole_file).alias("_file_last_start"),
+            _strip_final_cr(F.max("_hdr").over(whole_file)).alias("_header_text"),
         )
     )
+    chunk_starts = with_csv_fields(chunk_starts, "_header_text", "header").drop("_header_text")
     located = starts.join(chunk_starts, [FILE_PATH, "_chunk"]).select(
         "*",
         F.coalesce(F.col("_last_start"), F.col("_ls_before")).alias("_rec"),
