@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 import model
 from velotrack.schema import LINES_SCHEMA, MASTER_COLUMNS
-from velotrack.sources.landing import landing_records, read_landing_folder, scan_landing
+from velotrack.sources.landing import (
+    landing_records,
+    read_landing_folder,
+    scan_landing,
+    with_record_numbers,
+)
 
 # Made-up deliveries for the test: a full header, a reordered header without
 # BIKE_SPEED, CR LF endings, a quoted value spanning lines, doubled quotes and
@@ -88,7 +93,8 @@ def test_built_files_records(built_lines):
 
 def test_built_files_record_numbers_and_completeness(built_lines):
     lines, _ = built_lines
-    recs = landing_records(lines).select("FILE_PATH", "record_no", "complete").collect()
+    recs = with_record_numbers(landing_records(lines)).select(
+        "FILE_PATH", "record_no", "complete").collect()
     by_file = {}
     for r in recs:
         by_file.setdefault(r.FILE_PATH, []).append((r.record_no, r.complete))
@@ -100,20 +106,26 @@ def test_built_files_record_numbers_and_completeness(built_lines):
 
 def test_small_chunks_give_same_records(built_lines):
     lines, _ = built_lines
-    full = sorted(tuple(r) for r in landing_records(lines).select(
-        "FILE_PATH", "record_no", "text", "complete").collect())
-    chunked = sorted(tuple(r) for r in landing_records(lines, chunk_lines=1).select(
-        "FILE_PATH", "record_no", "text", "complete").collect())
-    assert full == chunked
+    # The text of an incomplete record is not kept, so it is not compared.
+    cols = ["FILE_PATH", "start_line", F.when(F.col("complete"), F.col("text")), "complete", "header"]
+    full = sorted(tuple(map(str, r)) for r in landing_records(lines).select(*cols).collect())
+    for size in (1, 2, 3):
+        chunked = sorted(tuple(map(str, r)) for r in landing_records(lines, chunk_lines=size)
+                         .select(*cols).collect())
+        assert full == chunked, size
 
 
 def _compare_with_model(spark, data_dir, chunk_lines=None):
+    from velotrack.sources.landing import map_by_header
     pdf = pd.read_parquet(os.path.join(data_dir, "landed_lines.parquet"))
     expected = sorted(
         (r["FILE_PATH"], r["ROW_ID"], r["BIKE_MODEL"], r["BIKE_COST"], r["OCC_DATE"], r["BIKE_SPEED"])
         for r in model.landed_records(model.lines_by_file(pdf)))
     lines = spark.read.parquet(os.path.join(data_dir, "landed_lines.parquet"))
-    recs = scan_landing(lines) if chunk_lines is None else scan_landing(lines)
+    if chunk_lines is None:
+        recs = scan_landing(lines)
+    else:
+        recs = map_by_header(landing_records(lines, chunk_lines).where("complete AND start_line > 1"))
     got = sorted(tuple(r) for r in recs.select(
         "FILE_PATH", "ROW_ID", "BIKE_MODEL", "BIKE_COST", "OCC_DATE", "BIKE_SPEED").collect())
     assert got == expected
@@ -127,6 +139,10 @@ def test_scan_matches_model_odd(spark, odd_dir):
     _compare_with_model(spark, odd_dir)
 
 
+def test_scan_matches_model_tiny_chunks(spark, small_dir):
+    _compare_with_model(spark, small_dir, chunk_lines=2)
+
+
 def test_folder_reader_matches_line_table(spark, built_lines, workdir):
     lines, texts = built_lines
     for path, text in texts.items():

@@ -29,7 +29,12 @@ from velotrack.schema import (
     STRING_COLUMNS,
     TERMINATED,
 )
-from velotrack.sources.landing import landing_records, map_by_header, scan_landing
+from velotrack.sources.landing import (
+    landing_records,
+    map_by_header,
+    scan_landing,
+    with_record_numbers,
+)
 
 
 def check_area_codes(master: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def dedupe_deliveries(lines: DataFrame) -> DataFrame:
 def landing_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file: header layout, completeness, copies of its day, off-day records."""
     records = landing_records(lines)
-    data = records.where(F.col("record_no") >= 1)
+    data = records.where(F.col("start_line") > 1)
     occ = map_by_header(data).select(
         FILE_PATH, "complete", normalize_date(F.col("OCC_DATE")).alias("_occ_day"), OCC_DAY)
     record_day = F.date_format(F.col("_occ_day"), "yyyyMMdd")
@@ -159,7 +164,7 @@ def landing_audit(lines: DataFrame) -> DataFrame:
     per_file = records.groupBy(FILE_PATH).agg(
         F.first(OCC_DAY).alias(OCC_DAY),
         F.first("header").alias("header"),
-        F.max_by("complete", "record_no").alias("complete"),
+        F.max_by("complete", "start_line").alias("complete"),
     )
     master = F.array(*[F.lit(c) for c in MASTER_COLUMNS])
     header = F.col("header")
@@ -188,7 +193,7 @@ def quarantine_bad_rows(lines: DataFrame) -> DataFrame:
     excluded); ``reasons`` is sorted.  An incomplete record gets only
     ``incomplete`` and a NULL ``ROW_ID``.
     """
-    data = landing_records(lines).where(F.col("record_no") >= 1)
+    data = with_record_numbers(landing_records(lines)).where(F.col("record_no") >= 1)
     mapped = map_by_header(data)
     ok = F.col("complete")
     occ, rep = F.col("OCC_DATE"), F.col("REPORT_DATE")

@@ -39,6 +39,8 @@ from velotrack.schema import (
 )
 
 CHUNK_LINES = 1 << 16
+# Largest number of carried-chunk rows broadcast to the line scan.
+BROADCAST_MAX_ROWS = 200_000
 
 # Widest record read, in fields; wider records keep their first fields.
 MAX_FIELDS = 64
@@ -82,12 +84,21 @@ def landing_records(
     lines: DataFrame,
     chunk_lines: int = CHUNK_LINES,
 ) -> DataFrame:
-    """Every CSV record of every file, the header included.
+    """Every CSV record of every file, the header record included.
 
-    Columns: ``FILE_PATH``, the file-level columns of ``lines``, ``record_no``
-    (0 for the header, then 1, 2, ... in file order), ``start_line``, ``text``
+    Columns: ``FILE_PATH``, the file-level columns of ``lines``,
+    ``start_line`` (the record's first line; the header is line 1), ``text``
     (the record without its final line break), ``complete`` and ``header``
     (the file's column names).
+
+    Plan: lines are cut into chunks of ``chunk_lines``.  A small per-chunk
+    aggregate (quote parity, first line with an odd number of quotes) shows,
+    before any shuffle, which leading lines of a chunk still belong to a
+    quoted record begun in an earlier chunk; those lines move to that chunk.
+    Every chunk then begins at a record start, so one shuffle by
+    ``(FILE_PATH, chunk)`` and windows inside each chunk find the records and
+    gather the lines of multi-line records.  Lines after a quote left open at
+    the end of a file are not moved: that last record is incomplete anyway.
     """
     line_cols = {FILE_PATH, LINE_NO, LINE, TERMINATED}
     extra = [c for c in lines.columns if c not in line_cols]
@@ -99,92 +110,110 @@ def landing_records(
     )
 
     in_file = Window.partitionBy(FILE_PATH).orderBy("_chunk")
-    earlier_chunks = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = Window.partitionBy(FILE_PATH)
 
-    # Level one: quote parity carried into each chunk.
-    chunk_odd = (
-        base.groupBy(FILE_PATH, "_chunk")
-        .agg(F.sum("_odd").alias("_odd_n"))
-        .select(
-            FILE_PATH, "_chunk",
-            F.coalesce(F.sum("_odd_n").over(earlier_chunks), F.lit(0)).alias("_odd_before"),
-            (F.sum("_odd_n").over(whole_file) % 2).alias("_file_open"),
-        )
+    # Per chunk: odd lines, the first odd line, and the header line of the file.
+    stats = base.groupBy(FILE_PATH, "_chunk").agg(
+        F.sum("_odd").alias("_odd_n"),
+        F.min(F.when(F.col("_odd") == 1, F.col(LINE_NO))).alias("_first_odd"),
+        F.max(F.when(F.col(LINE_NO) == 1, F.col(LINE))).alias("_hdr"),
+    )
+    odd_before = F.coalesce(F.sum("_odd_n").over(earlier), F.lit(0))
+    stats = stats.withColumns({
+        "_open_in": (odd_before % 2) == 1,
+        "_file_open": (F.sum("_odd_n").over(whole_file) % 2) == 1,
+    })
+    # A chunk "opens" a record that runs past its end when it holds a record
+    # start (it begins outside quotes or closes the quote it begins in) and
+    # ends inside quotes.
+    has_start = ~F.col("_open_in") | F.col("_first_odd").isNotNull()
+    ends_open = F.col("_open_in") != ((F.col("_odd_n") % 2) == 1)
+    stats = stats.withColumn("_opens", has_start & ends_open)
+    stats = stats.withColumns({
+        "_carry_to": F.max(F.when(F.col("_opens"), F.col("_chunk"))).over(earlier),
+        "_last_opens": F.max(F.when(F.col("_opens"), F.col("_chunk"))).over(whole_file),
+    })
+    # Leading lines still inside the quote begun earlier go to the chunk that
+    # opened it, unless that quote is never closed.  Only chunks that begin
+    # inside quotes need this, and they are rare: the table is counted and
+    # broadcast only under a row limit, else joined by a shuffle.
+    never_closed = F.col("_file_open") & (F.col("_carry_to") == F.col("_last_opens"))
+    carry = stats.where(F.col("_open_in")).select(
+        FILE_PATH, "_chunk",
+        F.when(~never_closed, F.col("_carry_to")).alias("_carry_to"),
+        never_closed.alias("_drop_head"),
+        F.col("_first_odd").alias("_head_end"),
+    )
+    carry_rows = carry.count()
+    carry_side = F.broadcast(carry) if carry_rows <= BROADCAST_MAX_ROWS else carry
+
+    # The header of every file, spread to all of its chunks so it can be joined
+    # after the shuffle on the shuffle keys.
+    headers = stats.select(
+        FILE_PATH, "_chunk", _strip_final_cr(F.max("_hdr").over(whole_file)).alias("_h"))
+    headers = with_csv_fields(headers, "_h", "header").drop("_h")
+
+    in_head = F.col("_head_end").isNull() | (F.col(LINE_NO) <= F.col("_head_end"))
+    moved = F.col("_carry_to").isNotNull() & in_head
+    placed = (
+        base.join(carry_side, [FILE_PATH, "_chunk"], "left")
+        .where(~(F.coalesce(F.col("_drop_head"), F.lit(False)) & in_head))
+        .withColumn("_chunk", F.when(moved, F.col("_carry_to")).otherwise(F.col("_chunk")))
+        .drop("_carry_to", "_drop_head", "_head_end")
+        .repartition(FILE_PATH, "_chunk")
     )
 
-    # Level two: running parity inside the chunk decides where records start.
+    # Inside a chunk, parity starts at 0 on its first line.
     in_chunk = Window.partitionBy(FILE_PATH, "_chunk").orderBy(LINE_NO)
     upto_line = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parity = (
-        base.join(chunk_odd, [FILE_PATH, "_chunk"])
-        .withColumn("_odd_incl", F.sum("_odd").over(upto_line))
-        .withColumn("_par_before", (F.col("_odd_before") + F.col("_odd_incl") - F.col("_odd")) % 2)
-        .withColumn("_par_after", (F.col("_odd_before") + F.col("_odd_incl")) % 2)
-    )
-    is_start = F.col("_par_before") == 0
-    starts = parity.withColumns({
-        "_starts_incl": F.sum(is_start.cast("long")).over(upto_line),
-        "_last_start": F.max(F.when(is_start, F.col(LINE_NO))).over(upto_line),
+    parity = placed.withColumn("_odd_incl", F.sum("_odd").over(upto_line)).withColumns({
+        "_par_before": (F.col("_odd_incl") - F.col("_odd")) % 2,
+        "_par_after": F.col("_odd_incl") % 2,
     })
-    # The file's header travels with the second chunk table, which is joined
-    # after the shuffle, so it is never shuffled with the lines.
-    chunk_starts = (
-        starts.groupBy(FILE_PATH, "_chunk")
-        .agg(F.max("_starts_incl").alias("_starts_n"), F.max("_last_start").alias("_ls"),
-             F.max(F.when(F.col(LINE_NO) == 1, F.col(LINE))).alias("_hdr"))
+    is_start = F.col("_par_before") == 0
+    located = parity.withColumn("_rec", F.max(F.when(is_start, F.col(LINE_NO))).over(upto_line))
+
+    in_record = (Window.partitionBy(FILE_PATH, "_chunk", "_rec").orderBy(LINE_NO)
+                 .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    part = F.struct(F.col(LINE).alias("line"), F.col(TERMINATED).alias("terminated"),
+                    F.col("_par_after").alias("open"))
+    spans = F.count(F.lit(1)).over(in_record) > 1
+    records = (
+        located.withColumns({
+            "_parts": F.when(spans, F.collect_list(part).over(in_record)),
+            "_last": F.last(part).over(in_record),
+        })
+        .where(F.col(LINE_NO) == F.col("_rec"))
         .select(
-            FILE_PATH, "_chunk",
-            F.coalesce(F.sum("_starts_n").over(earlier_chunks), F.lit(0)).alias("_starts_before"),
-            F.max("_ls").over(earlier_chunks).alias("_ls_before"),
-            F.max("_ls").over(whole_file).alias("_file_last_start"),
-            _strip_final_cr(F.max("_hdr").over(whole_file)).alias("_header_text"),
+            FILE_PATH, "_chunk", *extra,
+            F.col(LINE_NO).alias("start_line"),
+            F.when(F.col("_parts").isNull(), F.col(LINE))
+            .otherwise(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")).alias("text"),
+            (F.col("_last")["terminated"] & (F.col("_last")["open"] == 0)).alias("complete"),
         )
     )
-    chunk_starts = with_csv_fields(chunk_starts, "_header_text", "header").drop("_header_text")
-    located = starts.join(chunk_starts, [FILE_PATH, "_chunk"]).select(
-        "*",
-        F.coalesce(F.col("_last_start"), F.col("_ls_before")).alias("_rec"),
-        (F.col("_starts_before") + F.col("_starts_incl") - 1).alias("record_no"),
-    )
+    records = records.withColumn(
+        "text", F.when(F.col("complete"), _strip_final_cr(F.col("text"))).otherwise(F.col("text")))
+    return records.join(headers, [FILE_PATH, "_chunk"], "left").drop("_chunk")
 
-    one_line = is_start & (F.col("_par_after") == 0)
-    single = located.where(one_line).select(
-        FILE_PATH, *extra, "record_no",
-        F.col(LINE_NO).alias("start_line"),
-        F.col(LINE).alias("text"),
-        F.col(TERMINATED).alias("complete"),
-        "header",
-    )
 
-    # Records spanning lines are rare; a record still open at the end of its
-    # file is incomplete, so only its first line is kept.
-    unclosed = (F.col("_file_open") == 1) & (F.col("_rec") == F.col("_file_last_start"))
-    spanning = (
-        located.where(~one_line & (is_start | ~unclosed))
-        .groupBy(FILE_PATH, "_rec")
-        .agg(
-            F.array_sort(F.collect_list(F.struct(
-                F.col(LINE_NO).alias("n"), F.col(LINE).alias("line"),
-                F.col(TERMINATED).alias("terminated"), F.col("_par_after").alias("open"),
-            ))).alias("_parts"),
-            F.first("record_no").alias("record_no"),
-            F.first("header").alias("header"),
-            *[F.first(c).alias(c) for c in extra],
-        )
-        .select(
-            FILE_PATH, *extra, "record_no",
-            F.col("_rec").alias("start_line"),
-            F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
-            (F.element_at("_parts", -1)["terminated"]
-             & (F.element_at("_parts", -1)["open"] == 0)).alias("complete"),
-            "header",
-        )
-    )
-    records = single.unionByName(spanning)
-    return records.withColumn(
-        "text", F.when(F.col("complete"), _strip_final_cr(F.col("text"))).otherwise(F.col("text"))
-    )
+def with_record_numbers(records: DataFrame, name: str = "record_no") -> DataFrame:
+    """Number each file's records 0, 1, 2, ... in file order (0 is the header).
+
+    Per-file counts are taken for blocks of records; each block's offset comes
+    from the earlier blocks of its file, so no file is numbered by one task.
+    """
+    blocked = records.withColumn("_blk", F.floor((F.col("start_line") - 1) / F.lit(CHUNK_LINES)))
+    in_block = Window.partitionBy(FILE_PATH, "_blk").orderBy("start_line")
+    counts = blocked.groupBy(FILE_PATH, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        FILE_PATH, "_blk",
+        F.coalesce(F.sum("_n").over(Window.partitionBy(FILE_PATH).orderBy("_blk")
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (blocked.join(offsets, [FILE_PATH, "_blk"])
+            .withColumn(name, F.col("_off") + F.row_number().over(in_block) - 1)
+            .drop("_blk", "_off"))
 
 
 def map_by_header(records: DataFrame) -> DataFrame:
@@ -217,7 +246,7 @@ def scan_landing(lines: DataFrame, keep_file_columns: bool = False) -> DataFrame
     columns when ``keep_file_columns``).  Re-sent copies of a day stay, since
     each file contributes its own records.
     """
-    records = landing_records(lines).where(F.col("complete") & (F.col("record_no") >= 1))
+    records = landing_records(lines).where(F.col("complete") & (F.col("start_line") > 1))
     mapped = map_by_header(records)
     if keep_file_columns:
         return mapped.drop("complete")
