@@ -168,14 +168,22 @@ def landing_audit(lines: DataFrame) -> DataFrame:
     )
     master = F.array(*[F.lit(c) for c in MASTER_COLUMNS])
     header = F.col("header")
-    present_in_master_order = F.filter(master, lambda c: F.array_contains(header, c))
-    known_in_file_order = F.filter(header, lambda c: F.array_contains(master, c))
+
+    # The header array is padded with NULLs, so membership is tested by position.
+    def in_header(c):
+        return F.array_position(header, c) > 0
+
+    def in_master(c):
+        return F.coalesce(F.array_position(master, c) > 0, F.lit(False))
+
+    present_in_master_order = F.filter(master, in_header)
+    known_in_file_order = F.filter(header, in_master)
     copies = F.count(F.lit(1)).over(Window.partitionBy(OCC_DAY))
     return per_file.join(per_file_records, FILE_PATH, "left").select(
         FILE_PATH,
         OCC_DAY,
         F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-        F.filter(master, lambda c: ~F.array_contains(header, c)).alias("missing_columns"),
+        F.filter(master, lambda c: ~in_header(c)).alias("missing_columns"),
         (known_in_file_order != present_in_master_order).alias("reordered"),
         F.col("complete"),
         copies.cast("long").alias("copies"),
