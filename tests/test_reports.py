@@ -209,3 +209,33 @@ def test_median_is_lower_median(spark, odd_dir):
 
 def test_report_delay_sample():
     assert model.report_delay(dt.date(2024, 2, 28), dt.date(2024, 3, 1)) == 48.0
+
+
+def test_insights_match_model(spark, odd_dir):
+    pdf = pd.read_parquet(os.path.join(odd_dir, "landed_lines.parquet"))
+    facts = model.clean_rows(model.landed_records(model.lines_by_file(pdf)))
+    rec, late, hot = {}, {}, {}
+    for f in facts:
+        k = (f["NEIGHBOURHOOD"], f["OCC_YEAR"])
+        n, r = rec.get(k, (0, 0))
+        rec[k] = (n + 1, r + (f["STATUS"] == "RECOVERED"))
+        k = (f["DIVISION"], f["OCC_YEAR"])
+        n, l = late.get(k, (0, 0))
+        if f["REPORT_DELAY"] is not None:
+            late[k] = (n + 1, l + (f["REPORT_DELAY"] > 168))
+        else:
+            late[k] = (n, l)
+        if f["OCC_YEAR"] is not None and f["NEIGHBOURHOOD"] is not None:
+            hot[(f["OCC_YEAR"], f["NEIGHBOURHOOD"])] = hot.get((f["OCC_YEAR"], f["NEIGHBOURHOOD"]), 0) + 1
+    got = {(r.NEIGHBOURHOOD, r.OCC_YEAR): (r.total_cases, r.recovered)
+           for r in jobs.recoveries(spark, odd_dir).collect()}
+    assert got == rec
+    got = {(r.DIVISION, r.OCC_YEAR): (r.n_known, r.n_late) for r in jobs.late_reports(spark, odd_dir).collect()}
+    assert got == late
+    want_top = {}
+    for (year, hood), n in hot.items():
+        want_top.setdefault(year, []).append((-n, hood))
+    want_rows = {(year, rank + 1, hood) for year, items in want_top.items()
+                 for rank, (_, hood) in enumerate(sorted(items)[:10])}
+    got_rows = {(r.OCC_YEAR, r.rank, r.NEIGHBOURHOOD) for r in jobs.hotspots(spark, odd_dir).collect()}
+    assert got_rows == want_rows

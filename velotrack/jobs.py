@@ -25,7 +25,7 @@ from velotrack.functions import (
     report_delay,
     validate_speed,
 )
-from velotrack.operators import audits, occurrence, quantiles
+from velotrack.operators import audits, insights, occurrence, quantiles
 from velotrack.operators.cleaning import clean_incidents, median_of
 from velotrack.operators.layouts import (
     incident_layout,
@@ -329,6 +329,21 @@ def declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         ParquetTarget(f"{work}/serving"), ParquetTarget(f"{work}/staging"))
 
 
+def recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of stolen bicycles recovered, per neighbourhood and year, over the landed facts."""
+    return insights.recovered_share(landed_facts(spark, data_dir))
+
+
+def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of thefts reported more than a week late, per division and year."""
+    return insights.late_report_share(landed_facts(spark, data_dir))
+
+
+def hotspots(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The neighbourhoods with most thefts in each year."""
+    return insights.theft_hotspots(landed_facts(spark, data_dir), top)
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly premises report over every landed delivery."""
     return landed_premises_summary(spark, data_dir)
