@@ -48,7 +48,7 @@ def _duck(data_dir, sql):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, data_root, which, name, job, sql):
     data_dir = os.path.join(data_root, which)
