@@ -39,7 +39,8 @@ from velotrack.schema import (
 )
 
 CHUNK_LINES = 1 << 16
-# Largest number of carried-chunk rows broadcast to the line scan.
+# Largest number of rows of a per-chunk or per-split table that is broadcast
+# to the line scan; larger tables are joined by a shuffle.
 BROADCAST_MAX_ROWS = 200_000
 
 # Widest record read, in fields; wider records keep their first fields.
@@ -318,8 +319,10 @@ def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None =
             (F.sum("_bytes").over(Window.partitionBy(FILE_PATH)) == F.col("_size")).alias("_ends_lf"),
         )
     )
+    # One row per file split: broadcast when its counted size allows.
+    blocks_side = F.broadcast(blocks) if blocks.count() <= BROADCAST_MAX_ROWS else blocks
     line_no = F.col("_before") + (F.col("_mid") - F.col("_mid0")) + 1
-    return raw.join(blocks, [FILE_PATH, "_blk"]).select(
+    return raw.join(blocks_side, [FILE_PATH, "_blk"]).select(
         FILE_PATH,
         line_no.cast("int").alias(LINE_NO),
         LINE,
