@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velotrack.functions.columns import bind
+from velotrack.workspace import checkpoint_root
 from velotrack.schema import (
     BATCH_TS,
     FILE_PATH,
@@ -134,7 +135,13 @@ def landing_records(
     stats = stats.withColumns({
         "_carry_to": F.max(F.when(F.col("_opens"), F.col("_chunk"))).over(earlier),
         "_last_opens": F.max(F.when(F.col("_opens"), F.col("_chunk"))).over(whole_file),
-    })
+        "_h": _strip_final_cr(F.max("_hdr").over(whole_file)),
+    }).drop("_hdr")
+    # The chunk table is small and read three times below; checkpointing it
+    # to the shared checkpoint folder computes it once and cuts its lineage,
+    # so the lines are scanned once more only for the records themselves.
+    checkpoint_root(lines.sparkSession)
+    stats = stats.checkpoint(eager=True)
     # Leading lines still inside the quote begun earlier go to the chunk that
     # opened it, unless that quote is never closed.  Only chunks that begin
     # inside quotes need this, and they are rare: the table is counted and
@@ -151,9 +158,7 @@ def landing_records(
 
     # The header of every file, spread to all of its chunks so it can be joined
     # after the shuffle on the shuffle keys.
-    headers = stats.select(
-        FILE_PATH, "_chunk", _strip_final_cr(F.max("_hdr").over(whole_file)).alias("_h"))
-    headers = with_csv_fields(headers, "_h", "header").drop("_h")
+    headers = with_csv_fields(stats.select(FILE_PATH, "_chunk", "_h"), "_h", "header").drop("_h")
 
     in_head = F.col("_head_end").isNull() | (F.col(LINE_NO) <= F.col("_head_end"))
     moved = F.col("_carry_to").isNotNull() & in_head
