@@ -78,27 +78,32 @@ def occurrence_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recoded_premises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROW_ID and the premises type folded into the reporting categories."""
     m = tables.master(spark, data_dir)
     return m.select(ROW_ID, recode_premises(PREMISES_TYPE).alias(PREMISES_TYPE))
 
 
 def normalized_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROW_ID with occurrence and report text reduced to dates."""
     m = tables.master(spark, data_dir)
     return m.select(ROW_ID, normalize_date(OCC_DATE).alias(OCC_DATE),
                     normalize_date(REPORT_DATE).alias(REPORT_DATE))
 
 
 def declared_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROW_ID and the declared value as a number (missing is 0.0, malformed is NULL)."""
     m = tables.master(spark, data_dir)
     return m.select(ROW_ID, default_cost(BIKE_COST).alias(BIKE_COST))
 
 
 def validated_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROW_ID and the gear count when it is a plain unsigned decimal."""
     m = tables.master(spark, data_dir)
     return m.select(ROW_ID, validate_speed(BIKE_SPEED).alias(BIKE_SPEED))
 
 
 def rows_with_valid_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master rows whose gear count is valid."""
     return validated_speeds(spark, data_dir).where(F.col(BIKE_SPEED).isNotNull())
 
 
@@ -110,6 +115,7 @@ def imputed_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROW_ID with bicycle, location and premises types defaulted."""
     m = tables.master(spark, data_dir)
     return m.select(
         ROW_ID,
@@ -120,12 +126,14 @@ def filled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROW_ID and the reporting delay in hours."""
     m = tables.master(spark, data_dir)
     return m.select(ROW_ID, report_delay(normalize_date(OCC_DATE), normalize_date(REPORT_DATE))
                     .alias("REPORT_DELAY"))
 
 
 def normalized_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROW_ID with make and model trimmed and upper-cased."""
     m = tables.master(spark, data_dir)
     return m.select(ROW_ID, normalize_text(BIKE_MAKE).alias(BIKE_MAKE),
                     normalize_text(BIKE_MODEL).alias(BIKE_MODEL))
@@ -139,22 +147,27 @@ def clean_master(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Occurrence days ---------------------------------------------------------
 
 def dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows whose occurrence time parses, with that time."""
     return occurrence.drop_undated(tables.master(spark, data_dir)).select(ROW_ID, "occ_ts")
 
 
 def day_slice(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Master rows of one occurrence day."""
     return occurrence.filter_day(tables.master(spark, data_dir), day).select(ROW_ID, "occ_ts")
 
 
 def occurrence_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated master rows numbered in occurrence order."""
     return occurrence.sort_by_occurrence(tables.master(spark, data_dir))
 
 
 def cases_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows per occurrence day over the whole span, zero days included."""
     return occurrence.daily_case_counts(tables.master(spark, data_dir))
 
 
 def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day request's day, row count and status."""
     checked = ingest.check_day_requests(tables.day_requests(spark, data_dir),
                                         tables.master(spark, data_dir))
     return checked.select("REQUEST_ID", "day", "n_rows", "status")
@@ -163,32 +176,39 @@ def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Checks ------------------------------------------------------------------
 
 def area_code_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows whose neighbourhood id or division disagrees with the lookup."""
     return audits.check_area_codes(tables.raw_master(spark, data_dir),
                                    tables.neighbourhoods(spark, data_dir))
 
 
 def master_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, invalid and distinct values per master column."""
     return audits.data_quality_profile(tables.raw_master(spark, data_dir),
                                        tables.neighbourhoods(spark, data_dir))
 
 
 def audit_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: layout, completeness, copies of its day, off-day records."""
     return audits.landing_audit(tables.landed_lines(spark, data_dir))
 
 
 def redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrence days delivered more than once."""
     return audits.redelivered_days(tables.landed_lines(spark, data_dir))
 
 
 def late_files(spark: SparkSession, data_dir: str, hours: float = 24.0) -> DataFrame:
+    """Delivery files that landed long after their day ended."""
     return audits.late_deliveries(tables.landed_lines(spark, data_dir), hours)
 
 
 def batches_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and records per occurrence day, re-sent copies counted."""
     return audits.union_batches(tables.landed_lines(spark, data_dir))
 
 
 def deduplicated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed ROW_ID, its copies and the file to take it from."""
     return audits.dedupe_deliveries(tables.landed_lines(spark, data_dir))
 
 
@@ -202,30 +222,37 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Landing zone facts and reports -------------------------------------------
 
 def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete landed record, mapped to the master columns."""
     return scan_landing(tables.landed_lines(spark, data_dir))
 
 
 def landed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean fact table of every landed record."""
     return fact_plans.load_clean(tables.landed_lines(spark, data_dir))
 
 
 def clean_files_without_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean facts of the files delivered without a gear-count column."""
     return fact_plans.clean_without_speed(tables.landed_lines(spark, data_dir))
 
 
 def landed_premises_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly premises report over the landed facts."""
     return premises_summary(landed_facts(spark, data_dir))
 
 
 def landed_temporal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-of-week report over the landed facts."""
     return temporal_summary(landed_facts(spark, data_dir))
 
 
 def landed_division_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The division report over the landed facts."""
     return division_summary(landed_facts(spark, data_dir))
 
 
 def landed_neighbourhood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood report over the landed facts."""
     return neighbourhood_summary(landed_facts(spark, data_dir))
 
 
@@ -235,30 +262,37 @@ def premises_summary_once_per_row(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def landed_speed_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median of the valid landed gear counts."""
     return quantiles.approx_median_speed(scan_landing(tables.landed_lines(spark, data_dir)))
 
 
 def landed_speed_median_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median of the valid landed gear counts."""
     return quantiles.exact_median_speed(scan_landing(tables.landed_lines(spark, data_dir)))
 
 
 def delay_quantiles_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of reporting delay per division."""
     return quantiles.report_delay_quantiles(landed_facts(spark, data_dir))
 
 
 def incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed facts in the declared incident layout."""
     return incident_layout(landed_facts(spark, data_dir))
 
 
 def premises_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The premises report in the declared layout."""
     return premises_layout(landed_premises_summary(spark, data_dir))
 
 
 def temporal_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time-of-week report in the declared layout."""
     return temporal_layout(landed_temporal_summary(spark, data_dir))
 
 
 def premises_table_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared premises table with surrogate ids."""
     return surrogate_ids(premises_table(spark, data_dir), ["type", "year", "month"])
 
 
@@ -318,11 +352,13 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_three(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three serving tables into a fresh folder; table sizes read back."""
     target = ParquetTarget(new_work_dir(spark, "serving"))
     return publish.publish_tables(spark, tables.landed_lines(spark, data_dir), target)
 
 
 def declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five declared tables with ids into a fresh folder."""
     work = new_work_dir(spark, "declared")
     return publish.publish_declared_layouts(
         spark, tables.landed_lines(spark, data_dir),
@@ -350,6 +386,7 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_day(text: str) -> dt.date:
+    """A ``yyyy-MM-dd`` text as a date."""
     return dt.date.fromisoformat(text)
 
 
