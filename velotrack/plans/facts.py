@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotrack.operators.cleaning import clean_incidents
-from velotrack.schema import BIKE_SPEED, FILE_PATH, MASTER_COLUMNS
-from velotrack.sources.landing import has_column, scan_landing
+from velotrack.schema import BIKE_SPEED, MASTER_COLUMNS
+from velotrack.sources.landing import landing_records, map_by_header, scan_landing
 
 
 def load_clean(lines: DataFrame, median: str = "exact") -> DataFrame:
@@ -27,8 +27,13 @@ def load_clean_validated(lines: DataFrame) -> DataFrame:
 
 
 def clean_without_speed(lines: DataFrame) -> DataFrame:
-    """Clean the files whose header lacks ``BIKE_SPEED``; the column stays absent."""
-    files = has_column(lines, BIKE_SPEED).where(~F.col("has_column")).select(FILE_PATH)
-    older = lines.join(files, FILE_PATH, "left_semi")
-    records = scan_landing(older).select(*[c for c in MASTER_COLUMNS if c != BIKE_SPEED])
-    return clean_incidents(records)
+    """Clean the records of files whose header lacks ``BIKE_SPEED``; the column stays absent.
+
+    The test is on each record's own header after parsing, so no join of the
+    lines against a file list is needed.
+    """
+    records = landing_records(lines).where(
+        F.col("complete") & (F.col("start_line") > 1)
+        & (F.array_position(F.col("header"), F.lit(BIKE_SPEED)) == 0))
+    mapped = map_by_header(records).select(*[c for c in MASTER_COLUMNS if c != BIKE_SPEED])
+    return clean_incidents(mapped)
