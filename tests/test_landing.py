@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 import model
 from velotrack.schema import LINES_SCHEMA, MASTER_COLUMNS
-from velotrack.sources.landing import (
-    landing_records,
-    read_landing_folder,
-    scan_landing,
-    with_record_numbers,
-)
+from velotrack.sources.landing import landing_records, read_landing_folder, scan_landing
 
 # Made-up deliveries for the test: a full header, a reordered header without
 # BIKE_SPEED, CR LF endings, a quoted value spanning lines, doubled quotes and
@@ -93,8 +88,7 @@ def test_built_files_records(built_lines):
 
 def test_built_files_record_numbers_and_completeness(built_lines):
     lines, _ = built_lines
-    recs = with_record_numbers(landing_records(lines)).select(
-        "FILE_PATH", "record_no", "complete").collect()
+    recs = landing_records(lines).select("FILE_PATH", "record_no", "complete").collect()
     by_file = {}
     for r in recs:
         by_file.setdefault(r.FILE_PATH, []).append((r.record_no, r.complete))
@@ -107,7 +101,8 @@ def test_built_files_record_numbers_and_completeness(built_lines):
 def test_small_chunks_give_same_records(built_lines):
     lines, _ = built_lines
     # The text of an incomplete record is not kept, so it is not compared.
-    cols = ["FILE_PATH", "start_line", F.when(F.col("complete"), F.col("text")), "complete", "header"]
+    cols = ["FILE_PATH", "start_line", F.when(F.col("complete"), F.col("text")), "complete", "header",
+            "record_no"]
     full = sorted(tuple(map(str, r)) for r in landing_records(lines).select(*cols).collect())
     for size in (1, 2, 3):
         chunked = sorted(tuple(map(str, r)) for r in landing_records(lines, chunk_lines=size)

@@ -55,12 +55,12 @@ def test_parser_matches_model(spark, generated, chunk):
         return
     lines = spark.createDataFrame(rows, LINES_SCHEMA)
     got = sorted(
-        ((r.FILE_PATH, r.text if r.complete else None, r.complete)
+        ((r.FILE_PATH, r.record_no, r.text if r.complete else None, r.complete)
          for r in landing_records(lines, chunk_lines=chunk).where("start_line > 1").collect()),
         key=repr)
     want = []
     for path, text in generated:
         recs = model.file_records(text)
-        for rec, ok in recs[1:]:
-            want.append((path, rec if ok else None, ok))
+        for i, (rec, ok) in enumerate(recs[1:], start=1):
+            want.append((path, i, rec if ok else None, ok))
     assert got == sorted(want, key=repr)

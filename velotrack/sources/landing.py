@@ -90,8 +90,9 @@ def landing_records(
 
     Columns: ``FILE_PATH``, the file-level columns of ``lines``,
     ``start_line`` (the record's first line; the header is line 1), ``text``
-    (the record without its final line break), ``complete`` and ``header``
-    (the file's column names).
+    (the record without its final line break), ``complete``, ``header``
+    (the file's column names) and ``record_no`` (0 for the header, then 1, 2,
+    ... in file order).
 
     Plan: lines are cut into chunks of ``chunk_lines``.  A small per-chunk
     aggregate (quote parity, first line with an odd number of quotes) shows,
@@ -115,10 +116,16 @@ def landing_records(
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = Window.partitionBy(FILE_PATH)
 
-    # Per chunk: odd lines, the first odd line, and the header line of the file.
+    # Per chunk: its lines, its lines with an odd number of quotes (rare, so
+    # the list is short), and the header line of the file.
+    odd_line = F.when(F.col("_odd") == 1, F.col(LINE_NO))
     stats = base.groupBy(FILE_PATH, "_chunk").agg(
         F.sum("_odd").alias("_odd_n"),
-        F.min(F.when(F.col("_odd") == 1, F.col(LINE_NO))).alias("_first_odd"),
+        F.min(odd_line).alias("_first_odd"),
+        F.array_sort(F.collect_list(odd_line)).alias("_odd_lines"),
+        F.count(F.lit(1)).alias("_n_lines"),
+        F.min(LINE_NO).alias("_first_line"),
+        F.max(LINE_NO).alias("_last_line"),
         F.max(F.when(F.col(LINE_NO) == 1, F.col(LINE))).alias("_hdr"),
     )
     odd_before = F.coalesce(F.sum("_odd_n").over(earlier), F.lit(0))
@@ -126,6 +133,29 @@ def landing_records(
         "_open_in": (odd_before % 2) == 1,
         "_file_open": (F.sum("_odd_n").over(whole_file) % 2) == 1,
     })
+    # Record starts per chunk, for record numbers: the chunk's lines after its
+    # leading continuation lines, less the lines inside quotes.  In that rest
+    # the odd lines alternate opening and closing a quote; a pair (a, b)
+    # covers b - a continuation lines, and a quote still open at the chunk's
+    # end covers the lines after it.
+    head = (F.when(~F.col("_open_in"), F.lit(0))
+            .when(F.col("_first_odd").isNull(), F.col("_n_lines"))
+            .otherwise(F.col("_first_odd") - F.col("_first_line") + 1))
+    rest_odd = F.when(F.col("_open_in"), F.slice("_odd_lines", 2, 1 << 30)).otherwise(F.col("_odd_lines"))
+    stats = stats.withColumn("_rest_odd", rest_odd)
+    opens = F.filter("_rest_odd", lambda x, i: i % 2 == 0)
+    closes = F.filter("_rest_odd", lambda x, i: i % 2 == 1)
+
+    def total(arr):
+        return F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x)
+
+    inside = (total(closes) - total(F.slice(opens, 1, F.size(closes)))
+              + F.when(F.size(opens) > F.size(closes),
+                       F.col("_last_line") - F.element_at(opens, -1)).otherwise(F.lit(0)))
+    stats = stats.withColumn("_starts", F.col("_n_lines") - head - inside)
+    stats = stats.withColumn(
+        "_records_before", F.coalesce(F.sum("_starts").over(earlier), F.lit(0))).drop(
+        "_odd_lines", "_rest_odd")
     # A chunk "opens" a record that runs past its end when it holds a record
     # start (it begins outside quotes or closes the quote it begins in) and
     # ends inside quotes.
@@ -158,7 +188,8 @@ def landing_records(
 
     # The header of every file, spread to all of its chunks so it can be joined
     # after the shuffle on the shuffle keys.
-    headers = with_csv_fields(stats.select(FILE_PATH, "_chunk", "_h"), "_h", "header").drop("_h")
+    headers = with_csv_fields(stats.select(FILE_PATH, "_chunk", "_h", "_records_before"),
+                              "_h", "header").drop("_h")
 
     in_head = F.col("_head_end").isNull() | (F.col(LINE_NO) <= F.col("_head_end"))
     moved = F.col("_carry_to").isNotNull() & in_head
@@ -178,7 +209,10 @@ def landing_records(
         "_par_after": F.col("_odd_incl") % 2,
     })
     is_start = F.col("_par_before") == 0
-    located = parity.withColumn("_rec", F.max(F.when(is_start, F.col(LINE_NO))).over(upto_line))
+    located = parity.withColumns({
+        "_rec": F.max(F.when(is_start, F.col(LINE_NO))).over(upto_line),
+        "_rank": F.sum(is_start.cast("long")).over(upto_line),
+    })
 
     in_record = (Window.partitionBy(FILE_PATH, "_chunk", "_rec").orderBy(LINE_NO)
                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -192,7 +226,7 @@ def landing_records(
         })
         .where(F.col(LINE_NO) == F.col("_rec"))
         .select(
-            FILE_PATH, "_chunk", *extra,
+            FILE_PATH, "_chunk", *extra, "_rank",
             F.col(LINE_NO).alias("start_line"),
             F.when(F.col("_parts").isNull(), F.col(LINE))
             .otherwise(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")).alias("text"),
@@ -201,25 +235,9 @@ def landing_records(
     )
     records = records.withColumn(
         "text", F.when(F.col("complete"), _strip_final_cr(F.col("text"))).otherwise(F.col("text")))
-    return records.join(headers, [FILE_PATH, "_chunk"], "left").drop("_chunk")
-
-
-def with_record_numbers(records: DataFrame, name: str = "record_no") -> DataFrame:
-    """Number each file's records 0, 1, 2, ... in file order (0 is the header).
-
-    Per-file counts are taken for blocks of records; each block's offset comes
-    from the earlier blocks of its file, so no file is numbered by one task.
-    """
-    blocked = records.withColumn("_blk", F.floor((F.col("start_line") - 1) / F.lit(CHUNK_LINES)))
-    in_block = Window.partitionBy(FILE_PATH, "_blk").orderBy("start_line")
-    counts = blocked.groupBy(FILE_PATH, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        FILE_PATH, "_blk",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(FILE_PATH).orderBy("_blk")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return (blocked.join(offsets, [FILE_PATH, "_blk"])
-            .withColumn(name, F.col("_off") + F.row_number().over(in_block) - 1)
-            .drop("_blk", "_off"))
+    return (records.join(headers, [FILE_PATH, "_chunk"], "left")
+            .withColumn("record_no", F.col("_records_before") + F.col("_rank") - 1)
+            .drop("_chunk", "_rank", "_records_before"))
 
 
 def map_by_header(records: DataFrame) -> DataFrame:
