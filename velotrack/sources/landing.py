@@ -277,14 +277,6 @@ def scan_landing(lines: DataFrame, keep_file_columns: bool = False) -> DataFrame
     return mapped.select(FILE_PATH, *MASTER_COLUMNS)
 
 
-def has_column(lines: DataFrame, name: str) -> DataFrame:
-    """Per file, whether its header names ``name`` (exact, case-sensitive)."""
-    first = lines.where(F.col(LINE_NO) == 1).select(FILE_PATH, _strip_final_cr(F.col(LINE)).alias("_h"))
-    # The field array is padded with NULLs, so test by position, not array_contains.
-    return with_csv_fields(first, "_h", "_names").select(
-        FILE_PATH, (F.array_position(F.col("_names"), F.lit(name)) > 0).alias("has_column"))
-
-
 # ---------------------------------------------------------------------------
 # Landing zone as a folder of CSV files.
 
