@@ -12,11 +12,13 @@ quotes (a CR just before it is dropped), and a last record without such an
 end is incomplete.  Fields map to columns by the header of each file.
 
 Whether a line starts inside a quoted field depends on the quote parity of
-everything before it in the file.  That running parity is computed as a
-two-level prefix: per-chunk totals (a small aggregate) give each chunk its
-offset, and a window ordered by line number inside each
-``(FILE_PATH, chunk)`` gives the rest.  A single huge file is therefore spread
-over many tasks, and the lines are shuffled once.
+everything before it in the file.  Files are cut into chunks of lines; a
+small per-chunk table (built with map-side aggregation) says which leading
+lines of a chunk continue a quoted record begun earlier, and those few lines
+move to that record's chunk before the one shuffle of the lines.  Every chunk
+then starts at a record, so windows inside each ``(FILE_PATH, chunk)`` find
+the records, number them and gather multi-line ones; a single huge file is
+spread over many tasks.
 """
 
 from __future__ import annotations
