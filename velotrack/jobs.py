@@ -347,14 +347,16 @@ def backfill(spark: SparkSession, data_dir: str, delivered_at: str = DEFAULT_DEL
 
 def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the three serving tables from the landing zone into a fresh folder."""
-    target = ParquetTarget(new_work_dir(spark, "serving"))
-    return publish.refresh_reports(spark, tables.landed_lines(spark, data_dir), target)
+    work = new_work_dir(spark, "serving")
+    return publish.refresh_reports(spark, tables.landed_lines(spark, data_dir),
+                                   ParquetTarget(f"{work}/tables"), ParquetTarget(f"{work}/staging"))
 
 
 def publish_three(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three serving tables into a fresh folder; table sizes read back."""
-    target = ParquetTarget(new_work_dir(spark, "serving"))
-    return publish.publish_tables(spark, tables.landed_lines(spark, data_dir), target)
+    work = new_work_dir(spark, "serving")
+    return publish.publish_tables(spark, tables.landed_lines(spark, data_dir),
+                                  ParquetTarget(f"{work}/tables"), ParquetTarget(f"{work}/staging"))
 
 
 def declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ from velotrack.operators.summaries import (
     premises_summary,
     temporal_summary,
 )
-from velotrack.plans.facts import load_clean
+from velotrack.operators.cleaning import impute_speed
+from velotrack.plans.facts import load_clean, load_clean_validated
 from velotrack.plans.ingest import ingest_day
 from velotrack.sources.landing import read_landing_folder
 from velotrack.sources.sinks import TableTarget
@@ -52,6 +53,20 @@ def publish_facts_and_summaries(spark: SparkSession, facts: DataFrame,
     return [(name, target.read(spark, name)) for name in ("crime", "premise", "temporal")]
 
 
+def clean_facts(spark: SparkSession, lines: DataFrame, staging: TableTarget | None = None) -> DataFrame:
+    """The clean fact table of the landing zone.
+
+    With a ``staging`` target the landing zone is parsed once: the validated
+    facts are written there, and the gear-count median is taken from that
+    table.  Without one, the median is a scalar subquery over the landing
+    zone, which parses it a second time.
+    """
+    if staging is None:
+        return load_clean(lines)
+    staging.overwrite(load_clean_validated(lines), "validated_facts")
+    return impute_speed(staging.read(spark, "validated_facts"))
+
+
 def _receipt(spark: SparkSession, tables: list[tuple[str, DataFrame]], with_columns: bool) -> DataFrame:
     rows = []
     for name, df in tables:
@@ -64,19 +79,22 @@ def _receipt(spark: SparkSession, tables: list[tuple[str, DataFrame]], with_colu
     return spark.createDataFrame(rows, schema)
 
 
-def refresh_reports(spark: SparkSession, lines: DataFrame, target: TableTarget) -> DataFrame:
+def refresh_reports(spark: SparkSession, lines: DataFrame, target: TableTarget,
+                    staging: TableTarget | None = None) -> DataFrame:
     """Rebuild ``crime``, ``premise`` and ``temporal`` from every landed delivery.
 
     Returns ``(table_name, n_rows)`` read back from the target.  Errors are
-    raised, never swallowed, so a scheduler sees a failed run.
+    raised, never swallowed, so a scheduler sees a failed run.  ``staging``
+    (see :func:`clean_facts`) lets the landing zone be parsed once.
     """
-    tables = publish_facts_and_summaries(spark, load_clean(lines), target)
+    tables = publish_facts_and_summaries(spark, clean_facts(spark, lines, staging), target)
     return _receipt(spark, tables, with_columns=False)
 
 
-def publish_tables(spark: SparkSession, lines: DataFrame, target: TableTarget) -> DataFrame:
+def publish_tables(spark: SparkSession, lines: DataFrame, target: TableTarget,
+                   staging: TableTarget | None = None) -> DataFrame:
     """Publish the three serving tables; returns ``(table_name, n_rows, n_columns)``."""
-    tables = publish_facts_and_summaries(spark, load_clean(lines), target)
+    tables = publish_facts_and_summaries(spark, clean_facts(spark, lines, staging), target)
     return _receipt(spark, tables, with_columns=True)
 
 
@@ -84,12 +102,11 @@ def publish_declared_layouts(spark: SparkSession, lines: DataFrame, target: Tabl
                              staging: TableTarget) -> DataFrame:
     """Publish the five declared tables with surrogate ids 1..n.
 
-    The clean facts are staged once as a table (cutting the lineage back to
-    the landing zone), then every layout is derived from the staged table.
+    The validated facts are staged once as a table (cutting the lineage back
+    to the landing zone), and every layout is derived from them.
     Returns ``(table_name, n_rows, max_id)`` read back.
     """
-    staging.overwrite(load_clean(lines), "facts")
-    facts = staging.read(spark, "facts")
+    facts = clean_facts(spark, lines, staging)
     layouts = {
         "crime": incident_layout(facts),
         "premise": premises_layout(premises_summary(facts)),
@@ -108,7 +125,7 @@ def publish_declared_layouts(spark: SparkSession, lines: DataFrame, target: Tabl
 
 
 def daily_run(spark: SparkSession, master: DataFrame, request: str, run_at: dt.datetime | str,
-              landing: str, target: TableTarget) -> DataFrame:
+              landing: str, target: TableTarget, staging: TableTarget | None = None) -> DataFrame:
     """One scheduled day: replace the day's deliveries, then refresh the reports.
 
     The refresh runs only when the delivery succeeded; otherwise nothing is
@@ -118,4 +135,4 @@ def daily_run(spark: SparkSession, master: DataFrame, request: str, run_at: dt.d
     receipt = ingest_day(spark, master, request, run_at, landing, replace=True).first()
     if receipt["status"] != "ok":
         return spark.createDataFrame([], RECEIPT_SCHEMA)
-    return refresh_reports(spark, read_landing_folder(spark, landing), target)
+    return refresh_reports(spark, read_landing_folder(spark, landing), target, staging)
