@@ -239,3 +239,11 @@ def test_insights_match_model(spark, odd_dir):
                  for rank, (_, hood) in enumerate(sorted(items)[:10])}
     got_rows = {(r.OCC_YEAR, r.rank, r.NEIGHBOURHOOD) for r in jobs.hotspots(spark, odd_dir).collect()}
     assert got_rows == want_rows
+
+
+def test_facts_parsed_once_equal_lazy_facts(spark, odd_dir):
+    cols = ["ROW_ID", "OCC_DATE", "BIKE_SPEED", "BIKE_COST", "PREMISES_TYPE", "REPORT_DELAY"]
+    a = sorted((tuple(r) for r in jobs.landed_facts(spark, odd_dir).select(*cols).collect()), key=str)
+    b = sorted((tuple(r) for r in jobs.landed_facts_parsed_once(spark, odd_dir).select(*cols).collect()),
+               key=str)
+    assert a == b

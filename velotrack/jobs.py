@@ -231,6 +231,22 @@ def landed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_plans.load_clean(tables.landed_lines(spark, data_dir))
 
 
+def landed_facts_parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean fact table, with the landing zone parsed once.
+
+    The validated facts are written to a working table under the checkpoint
+    folder and the gear-count median is taken from it, instead of a scalar
+    subquery that would parse the landing zone again.
+    """
+    staging = ParquetTarget(new_work_dir(spark, "facts"))
+    return publish.clean_facts(spark, tables.landed_lines(spark, data_dir), staging)
+
+
+def incident_table_parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared incident layout over facts from a single parse of the landing zone."""
+    return incident_layout(landed_facts_parsed_once(spark, data_dir))
+
+
 def clean_files_without_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean facts of the files delivered without a gear-count column."""
     return fact_plans.clean_without_speed(tables.landed_lines(spark, data_dir))
