@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotrack.llm.line_dedup import drop_repeated_lines
 from velotrack.llm.mixing import mix_sources
 from velotrack.llm.packing import pack_documents
 from velotrack.llm.repetition import measure_repetition
@@ -41,3 +42,8 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents packed into training sequences."""
     return pack_documents(load(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without lines that exactly or nearly repeat an earlier line."""
+    return drop_repeated_lines(load(spark, data_dir, "documents"))

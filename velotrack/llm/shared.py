@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrack.workspace import checkpoint_root
@@ -23,12 +23,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """``df``, a checkpointed table of narrow rows, marked for broadcast if a count shows it is small.
+def small_side(df: DataFrame, values: Column | None = None) -> DataFrame:
+    """``df``, a checkpointed table of narrow rows, marked for broadcast if it proves to be small.
 
-    A larger table is returned as it is, and Spark joins it by a shuffle.
+    ``values`` counts the values in a row's array, if it has one. A table of more than
+    ``BROADCAST_ROWS`` rows or values is returned as it is, and Spark joins it by a shuffle.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    total = df.agg(F.count("*") if values is None else F.sum(values)).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_ROWS else df
 
 
 def words(text: str | None) -> list[bytes]:
