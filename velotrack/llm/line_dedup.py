@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotrack.llm.shared import checkpointed, small_side
 
-#: Shingle frequencies are counted in this many buckets, which bounds the table for any corpus.
+#: Word frequencies are counted in this many buckets, which bounds the table for any corpus.
 BUCKETS = 1 << 18
 #: In a first pass, a line meets the earliest line of each of so many parts of its group.
 PARTS = 8
@@ -24,45 +24,50 @@ DOC = ("id", "print")
 PLACE = (*DOC, "pos")
 
 
-def _shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(id, print, pos, shingles)``: the hashed shingles of every line that has enough words."""
+def _lines(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(id, print, pos, words)`` of every line that has enough words for a shingle."""
+    line = F.lower("line")
+    for space in "\t\r\v\f":
+        line = F.replace(line, F.lit(space), F.lit(" "))
     lines = docs.select(*DOC, F.posexplode_outer(F.split("text", "\n")).alias("pos", "line"))
-    split = lines.select(*PLACE, F.split(F.regexp_replace(F.lower("line"), r"^[\x09-\x0D ]+", ""),
-                                         r"[\x09-\x0D ]+").alias("words"))
-    # Trailing white space leaves an empty last word.
-    ended = split.select(*PLACE, "words", F.expr("size(words) - if(words[size(words) - 1] = '', 1, 0)")
-                         .alias("n_words")).where(F.col("n_words") >= shingle_words)
-    parts = ", ".join(f"get(words, i + {k})" for k in range(shingle_words))
-    return ended.select(*PLACE, F.expr(
-        f"transform(sequence(0, n_words - {shingle_words}), i -> xxhash64({parts}))").alias("shingles"))
-
-
-def _rarity(shingles: DataFrame) -> Column:
-    """A binary literal with one byte per bucket: the frequency of its shingles on a log scale."""
-    counts = (shingles.select(F.explode_outer("shingles").alias("shingle"))
-              .groupBy(F.expr(f"int(pmod(shingle, {BUCKETS}))").alias("bucket")).count().toPandas())
+    return (lines.select(*PLACE, F.array_remove(F.split(line, " "), "").alias("words"))
+            .where(F.size("words") >= shingle_words))
+
+
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+
+
+def _word_levels(lines: DataFrame) -> Column:
+    """A binary literal with one byte per bucket: the frequency of its words on a log scale."""
+    counts = (lines.select(F.explode_outer("words").alias("word"))
+              .groupBy(_bucket(F.col("word")).alias("bucket")).count().toPandas())
     levels = bytearray(BUCKETS)
     for bucket, count in zip(counts["bucket"], counts["count"]):
         levels[bucket] = min(127, int(3 * math.log2(count + 1)))
     return F.lit(bytes(levels))
 
 
-def _rare_first(shingles: DataFrame, levels: Column, similarity: float) -> DataFrame:
-    """Each line's set as sorted numbers, rarest first, with its size, hash and prefix.
+def _shingle_sets(lines: DataFrame, levels: Column, shingle_words: int) -> DataFrame:
+    """Each line's distinct shingles as sorted numbers, rarest first, and a hash of that set.
 
-    A number has the frequency level in its upper bits and the shingle's hash in the others.
+    A shingle is at most as frequent as its rarest word. That word's frequency level fills the
+    upper bits of the number, and the hash of the shingle the others.
     """
 
-    def number(shingle: Column) -> Column:
-        bucket = F.pmod(shingle, F.lit(BUCKETS)).cast("int") + 1
-        rank = F.ascii(F.substring(levels, bucket, F.lit(1)).cast("string")).cast("long")
-        return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(shingle, 8))
+    def level(word: Column) -> Column:
+        return F.ascii(F.substring(levels, _bucket(word) + 1, F.lit(1)).cast("string"))
 
-    ordered = shingles.select(*PLACE, F.array_sort(F.array_distinct(F.transform("shingles", number)))
-                              .alias("tokens"))
-    n = F.size("tokens")
-    return ordered.select(*PLACE, "tokens", n.alias("n"), F.xxhash64("tokens").alias("line"), F.slice(
-        "tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1).alias("prefix"))
+    def number(i: Column) -> Column:
+        words = [F.get("words", i + k) for k in range(shingle_words)]
+        rarest = F.least(*(F.get("levels", i + k) for k in range(shingle_words)))
+        return (F.shiftleft(rarest.cast("long"), 56)
+                .bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 8)))
+
+    starts = F.sequence(F.lit(0), F.size("words") - shingle_words)
+    sets = (lines.select(*PLACE, "words", F.transform("words", level).alias("levels"))
+            .select(*PLACE, F.array_sort(F.array_distinct(F.transform(starts, number))).alias("tokens")))
+    return sets.select(*PLACE, "tokens", F.xxhash64("tokens").alias("line"))
 
 
 def _earlier(a: str, b: str) -> Column:
@@ -121,23 +126,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"),
                        F.col(text_col).alias("text"))
-    levels = _rarity(_shingles(docs, shingle_words))
-
-    def ordered(some: DataFrame) -> DataFrame:
-        return _rare_first(_shingles(some, shingle_words), levels, similarity)
-
-    lines = checkpointed(ordered(docs).drop("tokens"))
-    firsts = lines.groupBy("line").agg(F.min(F.struct(*PLACE, "n", "prefix")).alias("first"))
-    firsts = checkpointed(firsts.select("line", "first.*"))
-    tokens = firsts.select(*PLACE, "line", "n", F.posexplode_outer("prefix").alias("rank", "token"))
-    members = F.count("*").over(Window.partitionBy("token"))
-    shared = checkpointed(tokens.withColumn("members", members).where("members > 1"))
-
-    found_in = checkpointed(shared.select(*DOC).distinct())
-    some = docs.alias("d").join(small_side(found_in).alias("f"), F.expr(
-        "d.id <=> f.id AND d.print = f.print"), "left_semi")
-    compared = shared.select("line").distinct()
-    sets = checkpointed(ordered(some).join(compared, "line", "left_semi")
+    levels = _word_levels(_lines(docs, shingle_words))
+    n = F.size("tokens")
+    prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
+    lines = checkpointed(_shingle_sets(_lines(docs, shingle_words), levels, shingle_words)
+                         .select(*PLACE, "line", n.alias("n"), prefix.alias("prefix")))
+    firsts = checkpointed(lines.groupBy("line").agg(F.min(F.struct(*PLACE, "n")).alias("first"))
+                          .select("line", "first.*"))
+
+    tokens = lines.select("line", F.posexplode_outer("prefix").alias("rank", "token"))
+    met = checkpointed(tokens.groupBy("token").agg(F.min("line").alias("a"), F.max("line").alias("b"))
+                       .where("a <> b").select("token"))
+    entries = checkpointed(tokens.join(small_side(met), "token").distinct())
+    members = entries.groupBy("token").agg(F.count("*").alias("members"))
+    shared = checkpointed(entries.join(members, "token").join(firsts, "line"))
+
+    wanted = checkpointed(shared.select(*PLACE).distinct())
+    some = _lines(docs, shingle_words).alias("l").join(small_side(wanted).alias("w"), F.expr(
+        "l.id <=> w.id AND l.print = w.print AND l.pos = w.pos"), "left_semi")
+    sets = checkpointed(_shingle_sets(some, levels, shingle_words)
                         .groupBy("line").agg(F.first("tokens").alias("tokens")))
 
     near = _near_repeats(shared, sets, similarity).withColumn("near", F.lit(True))
