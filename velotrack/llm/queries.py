@@ -9,12 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotrack.llm.html_text import extract_text
+from velotrack.llm.language import identify_language, learn_prototypes
 from velotrack.llm.line_dedup import drop_repeated_lines
 from velotrack.llm.mixing import mix_sources
 from velotrack.llm.packing import pack_documents
+from velotrack.llm.quality_model import score_quality, train_quality
 from velotrack.llm.repetition import measure_repetition
 from velotrack.llm.simhash import near_duplicate_classes
+from velotrack.llm.vector_search import top_k
+from velotrack.llm.warc import read_records, write_archives
 from velotrack.tables import load
+from velotrack.workspace import new_work_dir
 
 
 def tempered_weight() -> Column:
@@ -47,3 +53,53 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without lines that exactly or nearly repeat an earlier line."""
     return drop_repeated_lines(load(spark, data_dir, "documents"))
+
+
+def _id_checksum(parts: int) -> Column:
+    """A document's part of a split by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents.
+
+    ``held_out`` marks the quarter that the prototypes have not seen.
+    """
+    docs = load(spark, data_dir, "documents")
+    held_out = _id_checksum(4) == 2
+    found = identify_language(docs, learn_prototypes(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of four fifths of the ids.
+
+    ``held_out`` marks the other ids. ``predicted`` is 1 from a score of 0.3.
+    """
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    held_out = _id_checksum(5) == 0
+    found = score_quality(docs, train_quality(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products for every hundredth embedding, on components scaled by 1024."""
+    finite = F.expr("NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))")
+    vectors = load(spark, data_dir, "embeddings").where(finite).select(
+        F.col("vec_id").alias("id"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("weights"))
+    return top_k(vectors, vectors.where("id % 100 = 0"), k=10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages written to web archives and read back, without their payloads."""
+    folder = new_work_dir(spark, "archives")
+    index = write_archives(load(spark, data_dir, "pages"), folder, date="2024-01-01T00:00:00Z")
+    return read_records(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type",
+                                              "refers_to", "url")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_text(load(spark, data_dir, "pages"))
