@@ -158,7 +158,8 @@ def _main_node(nodes: list[Node]) -> int:
         path.append(nodes[path[-1]].parent)
     articles = [i for i in path if nodes[i].tag == "article"]
     mains = [i for i in path if nodes[i].tag == "main"]
-    return (articles or mains or [i for i in path if densities[i] >= densities[top]])[-1]
+    dense = [i for i in path if i > top and densities[i] >= densities[top]]
+    return (articles or mains or dense or [best])[-1]
 
 
 def main_text(html: str | None) -> str:
