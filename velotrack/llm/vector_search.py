@@ -85,6 +85,14 @@ def search_blocks(ids: np.ndarray, queries: np.ndarray, blocks: list[Block],
         yield from ((int(q), vector, -score) for score, vector in rows)
 
 
+def _table(vectors: list) -> np.ndarray:
+    """The vectors as rows of one table, shorter ones filled up with zeros."""
+    table = np.zeros((len(vectors), max(map(len, vectors))), np.int64)
+    for row, values in zip(table, vectors):
+        row[:len(values)] = values
+    return table
+
+
 def _packed(vectors: DataFrame, rows: int) -> DataFrame:
     """``(number, ids, weights)``: neighbouring rows of ``(id, weights)`` packed into binary blocks."""
 
@@ -93,10 +101,7 @@ def _packed(vectors: DataFrame, rows: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                weights = part.column(1).to_pylist()
-                table = np.zeros((len(weights), max(map(len, weights))), np.int64)
-                for row, values in zip(table, weights):
-                    row[:len(values)] = values
+                table = _table(part.column(1).to_pylist())
                 ids = np.array(part.column(0), np.int64)
                 yield pa.RecordBatch.from_pydict(
                     {"number": [number], "ids": [ids.tobytes()], "weights": [table.tobytes()]})
@@ -124,15 +129,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     queries = queries.where(whole).groupBy("id").agg(F.min("weights").alias("weights"))
     groups = max(1, -(-queries.count() // TASK_QUERIES))
     parts = max(1, -(-blocks.count() // TASK_BLOCKS))
-    asked = (_packed(queries.repartition(groups, "id"), TASK_QUERIES)
-             .select("*", F.expr("int(shiftright(number, 33))").alias("group"),
-                     F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))
+    asked = queries.select("*", F.expr(f"int(pmod(xxhash64(id), {groups}))").alias("group"),
+                           F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     searched = blocks.select("*", F.expr(f"int(pmod(xxhash64(number), {parts}))").alias("part"),
                              F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
 
-    def search(query_rows: pd.DataFrame, block_rows: pd.DataFrame) -> pd.DataFrame:
-        found = [hit for asking in _unpacked(query_rows) if len(block_rows)
-                 for hit in search_blocks(asking.ids, asking.weights, _unpacked(block_rows), k)]
+    def search(asking: pd.DataFrame, packed: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asking) and len(packed):
+            found = list(search_blocks(asking["id"].to_numpy(), _table(asking["weights"]),
+                                       _unpacked(packed), k))
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
 
     hits = (asked.groupBy("group", "part").cogroup(searched.groupBy("group", "part"))
