@@ -17,7 +17,9 @@ from velotrack.llm.shared import checkpointed, small_side
 
 #: Word frequencies are counted in this many buckets, which bounds the table for any corpus.
 BUCKETS = 1 << 18
-#: In a first pass, a line meets the earliest line of each of so many parts of its group.
+#: Lines that share a token are compared with each other up to this group size. In a larger group a
+#: line first meets only the earliest line of each of so many parts.
+CROWDED = 32
 PARTS = 8
 #: What identifies a document, and a line in it. Lines are ordered by these columns.
 DOC = ("id", "print")
@@ -66,7 +68,7 @@ def _shingle_sets(lines: DataFrame, levels: Column, shingle_words: int) -> DataF
 
     starts = F.sequence(F.lit(0), F.size("words") - shingle_words)
     sets = (lines.select(*PLACE, "words", F.transform("words", level).alias("levels"))
-            .select(*PLACE, F.array_sort(F.array_distinct(F.transform(starts, number))).alias("tokens")))
+            .select(*PLACE, F.sort_array(F.array_distinct(F.transform(starts, number))).alias("tokens")))
     return sets.select(*PLACE, "tokens", F.xxhash64("tokens").alias("line"))
 
 
@@ -83,37 +85,44 @@ def _may_match(similarity: float) -> Column:
             & (left >= needed))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The lines ``y`` of ``pairs`` whose set reaches the similarity with that of ``x``."""
-    x = sets.select(F.col("line").alias("x"), F.col("tokens").alias("x_tokens"))
-    y = sets.select(F.col("line").alias("y"), F.col("tokens").alias("y_tokens"))
-    shared = F.size(F.array_intersect("x_tokens", "y_tokens"))
-    total = F.size("x_tokens") + F.size("y_tokens")
-    lines = pairs.select(F.col("x.line").alias("x"), F.col("y.line").alias("y")).distinct()
-    return (lines.join(x, "x").join(y, "y")
-            .where(shared >= similarity * (total - shared) - 1e-9)
-            .select(F.col("y").alias("line")).distinct())
+def _similar(x: str, y: str, similarity: float) -> Column:
+    """Whether the sets in two columns reach the similarity."""
+    shared = F.size(F.array_intersect(x, y))
+    return shared >= similarity * (F.size(x) + F.size(y) - shared) - 1e-9
 
 
 def _near_repeats(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The lines of ``shared`` that are similar to an earlier one.
 
-    Only the existence of an earlier match counts. In a large group of similar lines nearly all
-    match one of a few early members, so those are tried first, and only lines that match none of
-    them are compared with all others they share a token with.
+    Only the existence of an earlier match counts. In a crowded group nearly all lines match one of
+    a few early members, so those are tried first. Only lines that match none of them are then
+    compared with all earlier members.
     """
     place = F.struct(*PLACE, "line", "n", "rank")
-    early = (shared.groupBy("token", F.pmod("line", F.lit(PARTS)).alias("part"))
+    x, y = shared.select("token", "members", place.alias("x")), shared.select("token", place.alias("y"))
+    crowded = F.col("members") > CROWDED
+    pairs = (x.where(~crowded).join(y, "token").where(_earlier("x", "y") & _may_match(similarity))
+             .select(F.col("x.line").alias("x"), F.col("y.line").alias("y")))
+
+    crowd = checkpointed(shared.where(crowded))
+    early = (crowd.groupBy("token", F.pmod("line", F.lit(PARTS)).alias("part"))
              .agg(F.min(place).alias("x")).select("token", "x"))
-    tried = (shared.groupBy("line").agg(F.max(F.struct("members", "token", place.alias("y"))).alias("best"))
+    tried = (crowd.groupBy("line").agg(F.max(F.struct("members", "token", place.alias("y"))).alias("best"))
              .select("best.token", "best.y"))
-    pairs = early.join(tried, "token").where(_earlier("x", "y"))
-    found = checkpointed(_similar(pairs, sets, similarity))
-
-    others = shared.select("token", place.alias("x"))
-    rest = shared.join(found, "line", "left_anti").select("token", place.alias("y"))
-    pairs = others.join(rest, "token").where(_earlier("x", "y") & _may_match(similarity))
-    return found.union(_similar(pairs, sets, similarity))
+    first_tries = early.join(tried, "token").where(_earlier("x", "y")).select("x.line", "y.line")
+    tokens = [sets.select(F.col("line").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "xy"]
+    found = checkpointed(
+        pairs.union(first_tries).distinct().join(tokens[0], "x").join(tokens[1], "y")
+        .where(_similar("x_tokens", "y_tokens", similarity)).select(F.col("y").alias("line")).distinct())
+
+    # The sets are part of this join's condition, so pairs that do not match are never written out.
+    crowd_lines = small_side(checkpointed(crowd.select("line").distinct()))
+    crowd = crowd.join(sets.join(crowd_lines, "line", "left_semi"), "line")
+    rest = crowd.join(found, "line", "left_anti")
+    late = (crowd.select("token", place.alias("x"), F.col("tokens").alias("x_tokens"))
+            .join(rest.select("token", place.alias("y"), F.col("tokens").alias("y_tokens")), "token")
+            .where(_earlier("x", "y") & _may_match(similarity) & _similar("x_tokens", "y_tokens", similarity)))
+    return found.union(late.select("y.line").distinct())
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -144,8 +153,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = checkpointed(shared.select(*PLACE).distinct())
     some = _lines(docs, shingle_words).alias("l").join(small_side(wanted).alias("w"), F.expr(
         "l.id <=> w.id AND l.print = w.print AND l.pos = w.pos"), "left_semi")
-    sets = checkpointed(_shingle_sets(some, levels, shingle_words)
-                        .groupBy("line").agg(F.first("tokens").alias("tokens")))
+    sets = checkpointed(_shingle_sets(some, levels, shingle_words).select("line", "tokens"))
 
     near = _near_repeats(shared, sets, similarity).withColumn("near", F.lit(True))
     decided = checkpointed(firsts.select("line", F.struct(*PLACE).alias("first"))
