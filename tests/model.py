@@ -157,18 +157,27 @@ def file_text(lines):
 
 
 def file_records(text):
-    """``(records, complete_flags)`` of one file's text: header first, CR before LF dropped."""
+    """``(records, complete_flags)`` of one file's text: header first, CR before LF dropped.
+
+    Only a quote at the start of a field opens a quoted field.
+    """
     records = []
     i, n = 0, len(text)
     while i < n:
-        in_q = False
-        j = i
+        place, j = "start", i
         while j < n:
             ch = text[j]
-            if ch == '"':
-                in_q = not in_q
-            elif ch == "\n" and not in_q:
+            if place == "quoted":
+                if ch == '"' and text[j + 1:j + 2] == '"':
+                    j += 1
+                elif ch == '"':
+                    place = "plain"
+            elif ch == "\n":
                 break
+            elif ch == ",":
+                place = "start"
+            else:
+                place = "quoted" if ch == '"' and place == "start" else "plain"
             j += 1
         complete = j < n
         rec = text[i:j]

@@ -18,7 +18,8 @@ row = st.lists(value, min_size=3, max_size=3)
 
 
 def encode(v: str) -> str:
-    if v == "" or not any(ch in v for ch in ',"\r\n'):
+    # A quote inside an unquoted field is plain text.
+    if v == "" or v[0] != '"' and not any(ch in v for ch in ',\r\n'):
         return v
     return '"' + v.replace('"', '""') + '"'
 
@@ -47,7 +48,7 @@ def to_lines(path, text):
     return rows
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(generated=files(), chunk=st.integers(1, 4))
 def test_parser_matches_model(spark, generated, chunk):
     rows = [r for path, text in generated for r in to_lines(path, text)]

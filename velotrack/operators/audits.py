@@ -109,7 +109,8 @@ def redelivered_days(lines: DataFrame) -> DataFrame:
         F.min("_batch").alias("first_batch"),
         F.max("_batch").alias("last_batch"),
     ).where(F.col("deliveries") > 1)
-    per_line = lines.groupBy(OCC_DAY, LINE_NO).agg(
+    # Few days are sent again, and only their text is compared.
+    per_line = lines.join(days.select(OCC_DAY), OCC_DAY, "left_semi").groupBy(OCC_DAY, LINE_NO).agg(
         F.count(F.lit(1)).alias("_n"),
         ((F.min(LINE) == F.max(LINE)) & (F.min(TERMINATED) == F.max(TERMINATED))).alias("_same"),
     )
@@ -122,12 +123,15 @@ def redelivered_days(lines: DataFrame) -> DataFrame:
 
 
 def union_batches(lines: DataFrame) -> DataFrame:
-    """Per occurrence day: files delivered and their complete records, copies counted."""
+    """Per occurrence day: files delivered and their complete records, copies counted.
+
+    The part files that Spark writes into one delivery's folder count as one file.
+    """
     files = lines.select(OCC_DAY, FILE_PATH).distinct()
     per_file = scan_landing(lines, keep_file_columns=True).groupBy(FILE_PATH).agg(
         F.count(F.lit(1)).alias("_records"))
     return files.join(per_file, FILE_PATH, "left").groupBy(OCC_DAY).agg(
-        F.count(F.lit(1)).alias("files"),
+        F.count_distinct(F.regexp_replace(FILE_PATH, "/part-[^/]+$", "")).alias("files"),
         F.coalesce(F.sum("_records"), F.lit(0)).cast("long").alias("records"),
     )
 
@@ -147,19 +151,15 @@ def dedupe_deliveries(lines: DataFrame) -> DataFrame:
 def landing_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file: header layout, completeness, copies of its day, off-day records."""
     records = landing_records(lines)
-    data = records.where(F.col("start_line") > 1)
-    occ = map_by_header(data).select(
-        FILE_PATH, "complete", normalize_date(F.col("OCC_DATE")).alias("_occ_day"), OCC_DAY)
-    record_day = F.date_format(F.col("_occ_day"), "yyyyMMdd")
-    per_file_records = occ.groupBy(FILE_PATH).agg(
-        F.count(F.when(F.col("complete"), F.lit(1))).alias("records"),
-        F.count(F.when(F.col("complete") & (F.col("_occ_day").isNull() | (record_day != F.col(OCC_DAY))),
-                       F.lit(1))).alias("off_day"),
-    )
-    per_file = records.groupBy(FILE_PATH).agg(
+    mapped = map_by_header(records.withColumn("_names", F.col("header")))
+    data = F.col("complete") & (F.col("start_line") > 1)
+    occ_day = F.date_format(normalize_date(F.col("OCC_DATE")), "yyyyMMdd")
+    per_file = mapped.groupBy(FILE_PATH).agg(
         F.first(OCC_DAY).alias(OCC_DAY),
-        F.first("header").alias("header"),
+        F.first("_names").alias("header"),
         F.max_by("complete", "start_line").alias("complete"),
+        F.count_if(data).alias("records"),
+        F.count_if(data & ~occ_day.eqNullSafe(F.col(OCC_DAY))).alias("off_day"),
     )
     master = F.array(*[F.lit(c) for c in MASTER_COLUMNS])
     header = F.col("header")
@@ -174,15 +174,15 @@ def landing_audit(lines: DataFrame) -> DataFrame:
     present_in_master_order = F.filter(master, in_header)
     known_in_file_order = F.filter(header, in_master)
     copies = F.count(F.lit(1)).over(Window.partitionBy(OCC_DAY))
-    return per_file.join(per_file_records, FILE_PATH, "left").select(
+    return per_file.select(
         FILE_PATH,
         OCC_DAY,
-        F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
+        "records",
         F.filter(master, lambda c: ~in_header(c)).alias("missing_columns"),
         (known_in_file_order != present_in_master_order).alias("reordered"),
         F.col("complete"),
         copies.cast("long").alias("copies"),
-        F.coalesce(F.col("off_day"), F.lit(0)).cast("long").alias("off_day"),
+        "off_day",
     )
 
 
@@ -208,9 +208,12 @@ def quarantine_bad_rows(lines: DataFrame) -> DataFrame:
         F.when(ok & speed.isNotNull() & validate_speed(speed).isNull(), F.lit("bad_speed")),
         F.when(~ok, F.lit("incomplete")),
     ))
-    return mapped.select(
-        FILE_PATH,
+    checked = F.struct(
+        F.col(FILE_PATH),
         F.col("record_no").cast("long").alias("record"),
         F.when(ok, F.col(ROW_ID)).alias(ROW_ID),
         reasons.alias("reasons"),
-    ).where(F.size("reasons") > 0)
+    )
+    # The filter stays above the generator; otherwise the optimizer would copy the
+    # whole parse into it and read every record several times.
+    return mapped.select(F.inline(F.array(checked))).where(F.size("reasons") > 0)

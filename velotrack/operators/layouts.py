@@ -53,11 +53,14 @@ def temporal_layout(summary: DataFrame) -> DataFrame:
     )
 
 
-def surrogate_ids(table: DataFrame, keys: list[str], name: str = "id") -> DataFrame:
+def surrogate_ids(table: DataFrame, keys: list[str], name: str = "id",
+                  id_type: str = "int") -> DataFrame:
     """Add ``id`` 1..n in ascending order of ``keys`` (NULLs first, text by code point).
 
+    Tables that can pass two billion rows need the ``id_type`` ``bigint``.
+
     The numbering is a distributed range sort, not a single-task window.
     """
     order = [F.col(k).asc_nulls_first() for k in keys]
     numbered = with_positions(table, order, name)
-    return numbered.select(F.col(name).cast("int").alias(name), *table.columns)
+    return numbered.select(F.col(name).cast(id_type).alias(name), *table.columns)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotrack.workspace import checkpoint_root
+
 
 def with_positions(
     df: DataFrame,
@@ -19,7 +21,12 @@ def with_positions(
     name: str = "pos",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the positions 1..n of the rows in ascending ``order``."""
+    """Add ``name``: the positions 1..n of the rows in ascending ``order``.
+
+    The sorted rows are checkpointed once.  Range boundaries come from a sample
+    and can differ between two evaluations, so the counts and the positions
+    must both come from the same stored partitions.
+    """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
@@ -28,6 +35,8 @@ def with_positions(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))

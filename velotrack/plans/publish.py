@@ -116,7 +116,8 @@ def publish_declared_layouts(spark: SparkSession, lines: DataFrame, target: Tabl
     }
     rows = []
     for name, table in layouts.items():
-        target.overwrite(surrogate_ids(table, LAYOUT_KEYS[name]), name)
+        id_type = "bigint" if name == "crime" else "int"  # one row per incident
+        target.overwrite(surrogate_ids(table, LAYOUT_KEYS[name], id_type=id_type), name)
         back = target.read(spark, name)
         stats = back.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
         rows.append((name, int(stats["n"]), int(stats["m"] or 0)))

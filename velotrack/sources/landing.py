@@ -11,8 +11,10 @@ commas, doubled quotes and line breaks, a record ends at a line feed outside
 quotes (a CR just before it is dropped), and a last record without such an
 end is incomplete.  Fields map to columns by the header of each file.
 
-Whether a line starts inside a quoted field depends on the quote parity of
-everything before it in the file.  Files are cut into chunks of lines; a
+Whether a line starts inside a quoted field depends on everything before it in
+the file.  Nearly all lines either keep that state or switch it, so it follows
+from the parity of the switching lines; the rare lines that end in one state
+whatever they start in are resolved first (:func:`_resolved_switches`).  Files are cut into chunks of lines; a
 small per-chunk table (built with map-side aggregation) says which leading
 lines of a chunk continue a quoted record begun earlier, and those few lines
 move to that record's chunk before the one shuffle of the lines.  Every chunk
@@ -46,15 +48,20 @@ CHUNK_LINES = 1 << 16
 # to the line scan; larger tables are joined by a shuffle.
 BROADCAST_MAX_ROWS = 200_000
 
-# Widest record read, in fields; wider records keep their first fields.
-MAX_FIELDS = 64
+# A field that starts with a quote runs to its closing quote; any other quote is
+# plain text.  These match a line that ends inside a quoted field, having
+# started outside or inside one.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELDS = rf'(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+'
+OPEN_FROM_OUTSIDE = rf"^{_FIELDS}{_QUOTED}\z"
+OPEN_FROM_INSIDE = rf'^{_QUOTED[1:]}(?:\z|"[^,]*+,{_FIELDS}{_QUOTED}\z)'
 # The CSV dialect of deliveries.  A small input buffer matters: the parser
 # allocates it for every record it reads.
 CSV_RECORD_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                       "inputBufferSize": "4096"}
 
 
-def parse_csv_record(text: Column, max_fields: int = MAX_FIELDS) -> Column:
+def parse_csv_record(text: Column, max_fields: int) -> Column:
     """One CSV record parsed into a STRUCT of ``max_fields`` string fields ``f0, f1, ...``.
 
     Empty fields are NULL; quoted fields lose their quotes and doubled quotes
@@ -64,7 +71,7 @@ def parse_csv_record(text: Column, max_fields: int = MAX_FIELDS) -> Column:
     return F.from_csv(text, schema, CSV_RECORD_OPTIONS)
 
 
-def csv_fields(text: Column, max_fields: int = MAX_FIELDS) -> Column:
+def csv_fields(text: Column, max_fields: int) -> Column:
     """The fields of the CSV record ``text`` as ARRAY<STRING>, parsed once.
 
     The parsed struct is bound to a lambda variable before its fields are
@@ -75,7 +82,7 @@ def csv_fields(text: Column, max_fields: int = MAX_FIELDS) -> Column:
                 lambda rec: F.array(*[rec[f"f{i}"] for i in range(max_fields)]))
 
 
-def with_csv_fields(df: DataFrame, text: str, out: str, max_fields: int = MAX_FIELDS) -> DataFrame:
+def with_csv_fields(df: DataFrame, text: str, out: str, max_fields: int) -> DataFrame:
     """Add ``out``: the fields of the CSV record in column ``text`` as ARRAY<STRING>."""
     return df.withColumn(out, csv_fields(F.col(text), max_fields))
 
@@ -84,9 +91,34 @@ def _strip_final_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r\\z", "")
 
 
+def _resolved_switches(lines: DataFrame) -> DataFrame:
+    """``(FILE_PATH, LINE_NO, _switch)`` of the lines that end in a fixed state.
+
+    A bare quote in an unquoted field makes such a line: it ends outside
+    quotes even if it starts inside.  Whether it switches the state follows
+    from the last fixed line before it and the number of switches since.
+    Only lines that can change the state are looked at.
+    """
+    found = lines.where(F.contains(F.col(LINE), F.lit('"'))).select(
+        FILE_PATH, LINE_NO, F.col(LINE).rlike(OPEN_FROM_OUTSIDE).cast("int").alias("_out"),
+        F.col(LINE).rlike(OPEN_FROM_INSIDE).cast("int").alias("_in")).where("_out = 1 OR _in = 0")
+    upto = Window.partitionBy(FILE_PATH).orderBy(LINE_NO)
+    before = upto.rowsBetween(Window.unboundedPreceding, -1)
+    fixed = F.col("_out") == F.col("_in")
+    counted = found.withColumn("_switches", F.sum(F.when(fixed, 0).otherwise(1)).over(
+        upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    last = F.last(F.when(fixed, F.struct("_out", "_switches")), ignorenulls=True).over(before)
+    state = (F.coalesce(F.col("_last._out"), F.lit(0)) + F.col("_switches")
+             - F.coalesce(F.col("_last._switches"), F.lit(0))) % 2
+    return (counted.withColumn("_last", last).where(fixed)
+            .select(FILE_PATH, LINE_NO, (state != F.col("_out")).cast("long").alias("_switch"))
+            .checkpoint())
+
+
 def landing_records(
     lines: DataFrame,
     chunk_lines: int = CHUNK_LINES,
+    switches: DataFrame | None = None,
 ) -> DataFrame:
     """Every CSV record of every file, the header record included.
 
@@ -104,14 +136,26 @@ def landing_records(
     ``(FILE_PATH, chunk)`` and windows inside each chunk find the records and
     gather the lines of multi-line records.  Lines after a quote left open at
     the end of a file are not moved: that last record is incomplete anyway.
+
+    An odd line is one that switches between outside and inside quotes.
+    ``switches`` tells this for lines where the line alone does not; it is
+    worked out when the files have such lines.
     """
     line_cols = {FILE_PATH, LINE_NO, LINE, TERMINATED}
     extra = [c for c in lines.columns if c not in line_cols]
-    n_quotes = F.length(LINE) - F.length(F.replace(F.col(LINE), F.lit('"'), F.lit("")))
-    base = lines.select(
+    has_quote = F.contains(F.col(LINE), F.lit('"'))
+    out_open = F.col(LINE).rlike(OPEN_FROM_OUTSIDE)
+    fixed = has_quote & (out_open == F.col(LINE).rlike(OPEN_FROM_INSIDE))
+    odd = F.when(has_quote, out_open.cast("long")).otherwise(F.lit(0))
+    known = lines
+    if switches is not None:
+        few = switches.count() <= BROADCAST_MAX_ROWS
+        known = lines.join(F.broadcast(switches) if few else switches, [FILE_PATH, LINE_NO], "left")
+        odd = F.coalesce("_switch", odd)
+    base = known.select(
         FILE_PATH, LINE_NO, LINE, TERMINATED, *extra,
         F.floor((F.col(LINE_NO) - 1) / F.lit(chunk_lines)).cast("long").alias("_chunk"),
-        (n_quotes % 2).cast("long").alias("_odd"),
+        odd.alias("_odd"),
     )
 
     in_file = Window.partitionBy(FILE_PATH).orderBy("_chunk")
@@ -122,6 +166,7 @@ def landing_records(
     # the list is short), and the header line of the file.
     odd_line = F.when(F.col("_odd") == 1, F.col(LINE_NO))
     stats = base.groupBy(FILE_PATH, "_chunk").agg(
+        F.max(fixed).alias("_fixed"),
         F.sum("_odd").alias("_odd_n"),
         F.min(odd_line).alias("_first_odd"),
         F.array_sort(F.collect_list(odd_line)).alias("_odd_lines"),
@@ -174,6 +219,12 @@ def landing_records(
     # so the lines are scanned once more only for the records themselves.
     checkpoint_root(lines.sparkSession)
     stats = stats.checkpoint(eager=True)
+    # Fields past the widest header have no name, so no record is read further.
+    widest, some_fixed = stats.agg(
+        F.max(F.length("_h") - F.length(F.replace(F.col("_h"), F.lit(","), F.lit(""))) + 1),
+        F.max("_fixed")).first()
+    if some_fixed and switches is None:
+        return landing_records(lines, chunk_lines, _resolved_switches(lines))
     # Leading lines still inside the quote begun earlier go to the chunk that
     # opened it, unless that quote is never closed.  Only chunks that begin
     # inside quotes need this, and they are rare: the table is counted and
@@ -191,7 +242,7 @@ def landing_records(
     # The header of every file, spread to all of its chunks so it can be joined
     # after the shuffle on the shuffle keys.
     headers = with_csv_fields(stats.select(FILE_PATH, "_chunk", "_h", "_records_before"),
-                              "_h", "header").drop("_h")
+                              "_h", "header", widest or 1).drop("_h")
 
     in_head = F.col("_head_end").isNull() | (F.col(LINE_NO) <= F.col("_head_end"))
     moved = F.col("_carry_to").isNotNull() & in_head
@@ -239,6 +290,7 @@ def landing_records(
         "text", F.when(F.col("complete"), _strip_final_cr(F.col("text"))).otherwise(F.col("text")))
     return (records.join(headers, [FILE_PATH, "_chunk"], "left")
             .withColumn("record_no", F.col("_records_before") + F.col("_rank") - 1)
+            .withMetadata("header", {"widest": widest or 1})
             .drop("_chunk", "_rank", "_records_before"))
 
 
@@ -250,7 +302,8 @@ def map_by_header(records: DataFrame) -> DataFrame:
     from the header is NULL, and numeric columns are read with the master's
     types.
     """
-    with_fields = with_csv_fields(records, "text", "_fields").withColumn(
+    widest = records.schema["header"].metadata["widest"]
+    with_fields = with_csv_fields(records, "text", "_fields", widest).withColumn(
         # array_position is 0 when the column is absent, so get() gives NULL.
         "_pos", F.array(*[F.array_position(F.col("header"), F.lit(n)).cast("int")
                           for n in MASTER_COLUMNS]))
@@ -296,6 +349,10 @@ DELIVERY_WRITE_OPTIONS = {
 }
 
 
+BOM_BYTES = 3
+COMPRESSED = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+
 def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None = None) -> DataFrame:
     """Read a landing folder ``root/occ_day=.../batch_id=.../*.csv`` as a line table.
 
@@ -304,6 +361,8 @@ def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None =
     contiguous run of one task) are numbered inside the task, and each split's
     offset is the number of lines in the file's earlier splits.  ``TERMINATED``
     is false only for a last line that the file's byte size shows has no LF.
+    A byte-order mark is skipped.  A compressed file is taken as complete, since
+    one that was cut off cannot be unpacked.
     ``LANDED_AT`` is the file's modification time.  ``days`` (``yyyyMMdd``)
     restricts the read to those day folders (partition pruning).
     """
@@ -320,7 +379,8 @@ def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None =
             F.monotonically_increasing_id().alias("_mid"),
             F.col("value").alias(LINE),
             F.col("occ_day").alias(OCC_DAY),
-            F.col("batch_id").alias(BATCH_TS),
+            # A delivery for a request has the request's id after its time.
+            F.substring_index("batch_id", "-", 1).alias(BATCH_TS),
         )
     )
     in_file = Window.partitionBy(FILE_PATH).orderBy("_blk")
@@ -333,7 +393,8 @@ def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None =
             F.coalesce(F.sum("_n").over(in_file.rowsBetween(Window.unboundedPreceding, -1)),
                        F.lit(0)).alias("_before"),
             F.sum("_n").over(Window.partitionBy(FILE_PATH)).alias("_lines"),
-            (F.sum("_bytes").over(Window.partitionBy(FILE_PATH)) == F.col("_size")).alias("_ends_lf"),
+            ((F.col("_size") - F.sum("_bytes").over(Window.partitionBy(FILE_PATH))).isin(0, BOM_BYTES)
+             | F.col(FILE_PATH).rlike(COMPRESSED)).alias("_ends_lf"),
         )
     )
     # One row per file split: broadcast when its counted size allows.
@@ -412,4 +473,5 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
         .option("enforceSchema", "false")
         .csv(root)
         .withColumn(FILE_PATH, F.col("_metadata.file_path"))
+        .withColumn("batch_id", F.substring_index("batch_id", "-", 1))
     )
