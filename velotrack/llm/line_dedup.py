@@ -26,23 +26,35 @@ DOC = ("id", "print")
 PLACE = (*DOC, "pos")
 
 
-def _lines(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(id, print, pos, words)`` of every line that has enough words for a shingle."""
-    line = F.lower("line")
+def _spaced(text: str) -> Column:
+    """The text in lower case, with a space for every other white space but line feeds."""
+    spaced = F.lower(text)
     for space in "\t\r\v\f":
-        line = F.replace(line, F.lit(space), F.lit(" "))
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return spaced
+
+
+def _lines(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``(id, print, pos, words)`` of every line that has enough words for a shingle.
+
+    The pattern reads only a line's first words. A filter on the number of split words would make
+    Spark split every line twice.
+    """
+    space, other = r"[ \t\r\x0B\f]", r"[^ \t\r\x0B\f]"
+    enough = rf"\A{space}*+{other}++(?:{space}++{other}++){{{shingle_words - 1}}}"
     lines = docs.select(*DOC, F.posexplode_outer(F.split("text", "\n")).alias("pos", "line"))
-    return (lines.select(*PLACE, F.array_remove(F.split(line, " "), "").alias("words"))
-            .where(F.size("words") >= shingle_words))
+    return lines.where(F.col("line").rlike(enough)).select(
+        *PLACE, F.array_remove(F.split(_spaced("line"), " "), "").alias("words"))
 
 
 def _bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
-def _word_levels(lines: DataFrame) -> Column:
+def _word_levels(docs: DataFrame) -> Column:
     """A binary literal with one byte per bucket: the frequency of its words on a log scale."""
-    counts = (lines.select(F.explode_outer("words").alias("word"))
+    words = F.split(F.replace(_spaced("text"), F.lit("\n"), F.lit(" ")), " ")
+    counts = (docs.select(F.explode_outer(words).alias("word")).where("word <> ''")
               .groupBy(_bucket(F.col("word")).alias("bucket")).count().toPandas())
     levels = bytearray(BUCKETS)
     for bucket, count in zip(counts["bucket"], counts["count"]):
@@ -50,6 +62,11 @@ def _word_levels(lines: DataFrame) -> Column:
     return F.lit(bytes(levels))
 
 
+def _ranked(level: Column, number: Column) -> Column:
+    """The upper eight bits of ``level`` before the upper 56 bits of ``number``."""
+    return level.bitwiseAND(F.lit(-1 << 56)).bitwiseOR(F.shiftrightunsigned(number, 8))
+
+
 def _shingle_sets(lines: DataFrame, levels: Column, shingle_words: int) -> DataFrame:
     """Each line's distinct shingles as sorted numbers, rarest first, and a hash of that set.
 
@@ -57,19 +74,19 @@ def _shingle_sets(lines: DataFrame, levels: Column, shingle_words: int) -> DataF
     upper bits of the number, and the hash of the shingle the others.
     """
 
-    def level(word: Column) -> Column:
-        return F.ascii(F.substring(levels, _bucket(word) + 1, F.lit(1)).cast("string"))
-
-    def number(i: Column) -> Column:
-        words = [F.get("words", i + k) for k in range(shingle_words)]
-        rarest = F.least(*(F.get("levels", i + k) for k in range(shingle_words)))
-        return (F.shiftleft(rarest.cast("long"), 56)
-                .bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 8)))
+    def word_number(word: Column) -> Column:
+        level = F.ascii(F.substring(levels, _bucket(word) + 1, F.lit(1)).cast("string"))
+        return _ranked(F.shiftleft(level.cast("long"), 56), F.xxhash64(word))
 
-    starts = F.sequence(F.lit(0), F.size("words") - shingle_words)
-    sets = (lines.select(*PLACE, "words", F.transform("words", level).alias("levels"))
-            .select(*PLACE, F.sort_array(F.array_distinct(F.transform(starts, number))).alias("tokens")))
-    return sets.select(*PLACE, "tokens", F.xxhash64("tokens").alias("line"))
+    names = [f"word{i}" for i in range(shingle_words)]
+    count = F.size("numbers") - shingle_words + 1
+    shifted = [F.slice("numbers", F.lit(i + 1), count).alias(name) for i, name in enumerate(names)]
+    shingles = (lines.select(*PLACE, F.transform("words", word_number).alias("numbers"))
+                .select(*PLACE, *shifted).select(*PLACE, F.arrays_zip(*names).alias("shingles")))
+    number = F.transform("shingles", lambda shingle: _ranked(
+        F.least(*(shingle.getField(name) for name in names)), F.xxhash64(shingle)))
+    return (shingles.select(*PLACE, F.sort_array(F.array_distinct(number)).alias("tokens"))
+            .select(*PLACE, "tokens", F.xxhash64("tokens").alias("line")))
 
 
 def _earlier(a: str, b: str) -> Column:
@@ -135,7 +152,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"),
                        F.col(text_col).alias("text"))
-    levels = _word_levels(_lines(docs, shingle_words))
+    levels = _word_levels(docs)
     n = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
     lines = checkpointed(_shingle_sets(_lines(docs, shingle_words), levels, shingle_words)
