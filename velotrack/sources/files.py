@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotrack.functions import missing_to_null
-from velotrack.schema import MASTER_COLUMNS, MASTER_SCHEMA, STRING_COLUMNS
+from velotrack.schema import MASTER_COLUMNS, MASTER_SCHEMA, STRING_COLUMNS, TERMINATED
+from velotrack.sources.landing import read_file_lines, scan_landing
 
 # One CSV dialect for writing and reading: comma-separated, quotes doubled
 # inside quoted fields, NULL as an empty field, values never trimmed.
@@ -43,21 +44,15 @@ def with_missing_as_null(df: DataFrame, columns: list[str] | None = None) -> Dat
     return df.withColumns({c: missing_to_null(c) for c in names})
 
 
-def read_master_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the master file (a headered CSV file or folder) with the master schema.
 
-    The header is checked against the schema by name (``enforceSchema`` off),
-    quoted fields may span lines, and missing-value tokens become NULL.  A
-    master without embedded line breaks can be read with ``multi_line=False``,
-    which lets Spark split large files across tasks.
+    Columns are found by their header names, in any order; a missing column is
+    NULL.  Quoted fields may span lines, missing-value tokens become NULL, and
+    a last record without a line feed counts.  A large file is read by many tasks.
     """
-    df = (
-        spark.read.schema(MASTER_SCHEMA)
-        .options(**CSV_READ_OPTIONS)
-        .option("multiLine", "true" if multi_line else "false")
-        .csv(path)
-    )
-    return with_missing_as_null(df)
+    lines = read_file_lines(spark, path).withColumn(TERMINATED, F.lit(True))
+    return with_missing_as_null(scan_landing(lines).select(*MASTER_COLUMNS))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -370,19 +370,32 @@ def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None =
     scan = spark.read.schema(schema).option("lineSep", "\n").text(root)
     if days is not None:
         scan = scan.where(F.col("occ_day").isin(*days))
-    raw = (
-        scan.select(
-            F.col("_metadata.file_path").alias(FILE_PATH),
-            F.col("_metadata.file_block_start").alias("_blk"),
-            F.col("_metadata.file_size").alias("_size"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-            F.monotonically_increasing_id().alias("_mid"),
-            F.col("value").alias(LINE),
-            F.col("occ_day").alias(OCC_DAY),
-            # A delivery for a request has the request's id after its time.
-            F.substring_index("batch_id", "-", 1).alias(BATCH_TS),
-        )
+    return number_lines(text_lines(scan, F.col("occ_day"), F.col("batch_id")))
+
+
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read any CSV file or folder of files as a line table, without day and delivery."""
+    none = F.lit(None).cast("string")
+    return number_lines(text_lines(spark.read.option("lineSep", "\n").text(path), none, none))
+
+
+def text_lines(scan: DataFrame, occ_day: Column, batch_id: Column) -> DataFrame:
+    """Lines read by Spark's text source with the place of their file split."""
+    return scan.select(
+        F.col("_metadata.file_path").alias(FILE_PATH),
+        F.col("_metadata.file_block_start").alias("_blk"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.col("value").alias(LINE),
+        occ_day.alias(OCC_DAY),
+        # A delivery for a request has the request's id after its time.
+        F.substring_index(batch_id, "-", 1).alias(BATCH_TS),
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """The line table of :func:`text_lines`, as :func:`read_landing_folder` describes it."""
+    raw = lines.withColumn("_mid", F.monotonically_increasing_id())
     in_file = Window.partitionBy(FILE_PATH).orderBy("_blk")
     blocks = (
         raw.groupBy(FILE_PATH, "_blk")
