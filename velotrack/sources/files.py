@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velotrack.functions import missing_to_null
-from velotrack.schema import MASTER_COLUMNS, MASTER_SCHEMA, STRING_COLUMNS, TERMINATED
-from velotrack.sources.landing import read_file_lines, scan_landing
+from velotrack.schema import MASTER_COLUMNS, MASTER_SCHEMA, STRING_COLUMNS
 
 # One CSV dialect for writing and reading: comma-separated, quotes doubled
 # inside quoted fields, NULL as an empty field, values never trimmed.
@@ -44,15 +44,23 @@ def with_missing_as_null(df: DataFrame, columns: list[str] | None = None) -> Dat
     return df.withColumns({c: missing_to_null(c) for c in names})
 
 
-def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_master_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read the master file (a headered CSV file or folder) with the master schema.
 
     Columns are found by their header names, in any order; a missing column is
-    NULL.  Quoted fields may span lines, missing-value tokens become NULL, and
-    a last record without a line feed counts.  A large file is read by many tasks.
+    NULL.  All files of a folder share one header.  Quoted fields may span
+    lines, and missing-value tokens become NULL.  A master without embedded
+    line breaks can be read with ``multi_line=False``, which lets Spark split
+    large files across tasks.
     """
-    lines = read_file_lines(spark, path).withColumn(TERMINATED, F.lit(True))
-    return with_missing_as_null(scan_landing(lines).select(*MASTER_COLUMNS))
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    header = reader.csv(path).columns
+    types = {field.name: field.dataType for field in MASTER_SCHEMA}
+    schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+    found = reader.schema(schema).csv(path)
+    return with_missing_as_null(found.select(*(
+        F.col(name) if name in header else F.lit(None).cast(types[name]).alias(name)
+        for name in MASTER_COLUMNS)))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -373,12 +373,6 @@ def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None =
     return number_lines(text_lines(scan, F.col("occ_day"), F.col("batch_id")))
 
 
-def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read any CSV file or folder of files as a line table, without day and delivery."""
-    none = F.lit(None).cast("string")
-    return number_lines(text_lines(spark.read.option("lineSep", "\n").text(path), none, none))
-
-
 def text_lines(scan: DataFrame, occ_day: Column, batch_id: Column) -> DataFrame:
     """Lines read by Spark's text source with the place of their file split."""
     return scan.select(
