@@ -25,7 +25,7 @@ from velotrack.functions import (
     report_delay,
     validate_speed,
 )
-from velotrack.operators import audits, insights, occurrence, quantiles
+from velotrack.operators import audits, forecasts, insights, occurrence, quantiles
 from velotrack.operators.cleaning import clean_incidents, median_of
 from velotrack.operators.layouts import (
     incident_layout,
@@ -62,6 +62,7 @@ from velotrack.schema import (
 from velotrack.sources.files import read_csv, write_csv
 from velotrack.sources.landing import read_deliveries, scan_landing
 from velotrack.sources.sinks import ParquetTarget
+from velotrack.streaming.landing import incremental_refresh
 from velotrack.workspace import new_work_dir
 
 DEFAULT_DAY = "2022-07-15"
@@ -398,6 +399,48 @@ def hotspots(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     return insights.theft_hotspots(landed_facts(spark, data_dir), top)
 
 
+def trends_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly thefts per neighbourhood beside those of a year earlier."""
+    return insights.area_trends(tables.master(spark, data_dir), tables.neighbourhoods(spark, data_dir))
+
+
+def premises_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the monthly premises report as deliveries landed."""
+    return insights.premises_history(tables.landed_lines(spark, data_dir))
+
+
+def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected thefts per division and day over the coming year."""
+    return forecasts.theft_forecast(tables.master(spark, data_dir))
+
+
+def chances_of_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of recovery of every bicycle that is still missing."""
+    return forecasts.recovery_chances(tables.master(spark, data_dir))
+
+
+def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows that repeat an earlier report."""
+    return audits.duplicate_reports(tables.raw_master(spark, data_dir))
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each accepted day request led to a complete file."""
+    checked = ingest.check_day_requests(tables.day_requests(spark, data_dir), tables.master(spark, data_dir))
+    return audits.trace_requests(checked, tables.landed_lines(spark, data_dir))
+
+
+def reports_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver every requested day, let the streaming refresh pick the files up, read the premises report."""
+    work = new_work_dir(spark, "requests")
+    landing, target = f"{work}/landing", ParquetTarget(f"{work}/serving")
+    served = ingest.ingest_requests(tables.day_requests(spark, data_dir), tables.master(spark, data_dir), landing)
+    if served.where("n_rows > 0").isEmpty():
+        return premises_summary(clean_incidents(tables.master(spark, data_dir).limit(0), impute=False))
+    incremental_refresh(spark, landing, f"{work}/facts", f"{work}/checkpoint", target, csv=True)
+    return target.read(spark, "premise")
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly premises report over every landed delivery."""
     return landed_premises_summary(spark, data_dir)

@@ -16,7 +16,9 @@ from velotrack.functions import (
     validate_speed,
 )
 from velotrack.schema import (
+    BATCH_FORMAT,
     BATCH_TS,
+    DAY_FORMAT,
     FILE_PATH,
     HOOD_ID,
     LANDED_AT,
@@ -217,3 +219,43 @@ def quarantine_bad_rows(lines: DataFrame) -> DataFrame:
     # The filter stays above the generator; otherwise the optimizer would copy the
     # whole parse into it and read every record several times.
     return mapped.select(F.inline(F.array(checked))).where(F.size("reasons") > 0)
+
+
+def duplicate_reports(master: DataFrame) -> DataFrame:
+    """``ROW_ID, FIRST_ROW_ID`` of rows that repeat an earlier row in every column but ``ROW_ID``.
+
+    A digest finds the few rows that may have an equal, so only those are compared in full. Each
+    set of equal rows is reduced to its first one before the others are joined to it.
+    """
+    columns = [c for c in master.columns if c != ROW_ID]
+    rows = master.select(ROW_ID, F.xxhash64(*columns).alias("digest"), F.struct(*columns).alias("report"))
+    repeated = rows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    rows = rows.join(repeated, "digest", "left_semi")
+    firsts = rows.groupBy("digest", "report").agg(F.min(ROW_ID).alias("FIRST_ROW_ID"))
+    return (rows.join(firsts, ["digest", "report"]).where(F.col(ROW_ID) > F.col("FIRST_ROW_ID"))
+            .select(ROW_ID, "FIRST_ROW_ID"))
+
+
+def trace_requests(checked: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of every accepted day request: ``delivered``, ``incomplete`` or ``lost``.
+
+    ``checked`` is the request log with each request's ``day`` and ``status``. A file answers the
+    latest accepted request for its day that was made no later than its delivery time; requests for
+    one day in the same second share their files. Files and requests of a day are put in time order
+    together, so they are never paired with each other.
+    """
+    requests = checked.where("status = 'ok'").select(
+        "REQUEST_ID", "day", F.date_format("REQUESTED_AT", BATCH_FORMAT).alias("asked"))
+    sent = lines.groupBy(FILE_PATH).agg(F.first(OCC_DAY).alias("occ_day"), F.first(BATCH_TS).alias("at"))
+    files = sent.join(landing_audit(lines).select(FILE_PATH, "complete"), FILE_PATH).select(
+        F.to_date("occ_day", DAY_FORMAT).alias("day"), "at", "complete", F.lit(None).cast("string").alias("asked"))
+    asked = requests.select("day", F.col("asked").alias("at"), F.lit(None).cast("boolean").alias("complete"),
+                            "asked").distinct()
+    in_order = Window.partitionBy("day").orderBy("at", F.col("asked").isNull())
+    answers = (asked.union(files).withColumn("asked", F.last("asked", ignorenulls=True).over(in_order))
+               .where(F.col("complete").isNotNull() & F.col("asked").isNotNull())
+               .groupBy("day", "asked").agg(F.count("*").alias("files"), F.max("complete").alias("complete")))
+    outcome = (F.when(F.col("files").isNull(), "lost").when(F.col("complete"), "delivered")
+               .otherwise("incomplete"))
+    return requests.join(answers, ["day", "asked"], "left").select(
+        "REQUEST_ID", "day", F.coalesce("files", F.lit(0)).cast("long").alias("files"), outcome.alias("outcome"))

@@ -1,10 +1,16 @@
-"""Further reports over the clean facts: recoveries, late reports and hotspots."""
+"""Further reports: recoveries, late reports, hotspots, area trends and the premises report's history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotrack.operators.cleaning import clean_incidents
+from velotrack.operators.occurrence import drop_undated
+from velotrack.operators.summaries import finish_summary, summary_state
+from velotrack.schema import LANDED_AT, PREMISES_KEYS
+from velotrack.sources.landing import scan_landing
+
 # A report filed more than a week after the occurrence day counts as late.
 LATE_REPORT_HOURS = 168.0
 
@@ -37,3 +43,49 @@ def theft_hotspots(facts: DataFrame, top: int = 10) -> DataFrame:
         "OCC_YEAR", "NEIGHBOURHOOD").agg(F.count(F.lit(1)).alias("total_cases"))
     by_year = Window.partitionBy("OCC_YEAR").orderBy(F.desc("total_cases"), F.asc("NEIGHBOURHOOD"))
     return counts.withColumn("rank", F.row_number().over(by_year)).where(F.col("rank") <= top)
+
+
+def area_trends(master: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Thefts per neighbourhood of the lookup and month, beside those of twelve months earlier.
+
+    A report belongs to the neighbourhood with its id, or else to the one with its name, whatever
+    the case and surrounding spaces. Reports that match neither, or without a readable occurrence
+    time, are left out. Months without thefts are included; ``year_before`` and ``change`` are NULL
+    in the first year. Reports are counted per area and month before they meet the lookup.
+    """
+    def plain(name: str) -> Column:
+        return F.upper(F.btrim(F.col(name)))
+
+    counts = (drop_undated(master)
+              .groupBy("HOOD_ID", plain("NEIGHBOURHOOD").alias("name"), F.trunc("occ_ts", "month").alias("month"))
+              .agg(F.count("*").alias("cases")))
+    ids = neighbourhoods.select("HOOD_ID", F.col("HOOD_ID").alias("by_id"))
+    names = neighbourhoods.groupBy(plain("NEIGHBOURHOOD").alias("name")).agg(F.min("HOOD_ID").alias("by_name"))
+    monthly = (counts.join(ids, "HOOD_ID", "left").join(names, "name", "left")
+               .groupBy(F.coalesce("by_id", "by_name").alias("HOOD_ID"), "month")
+               .agg(F.sum("cases").alias("cases")).where(F.col("HOOD_ID").isNotNull()))
+    span = monthly.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).scalar()
+    year_before = F.lag("cases", 12).over(Window.partitionBy("HOOD_ID").orderBy("month"))
+    return (neighbourhoods.select("HOOD_ID", "NEIGHBOURHOOD", "DIVISION", F.explode(span).alias("month"))
+            .join(monthly, ["HOOD_ID", "month"], "left")
+            .select("HOOD_ID", "NEIGHBOURHOOD", "DIVISION", "month",
+                    F.coalesce("cases", F.lit(0)).cast("long").alias("cases"))
+            .withColumn("year_before", year_before)
+            .withColumn("change", F.col("cases") - F.col("year_before")))
+
+
+def premises_history(lines: DataFrame) -> DataFrame:
+    """Every version of the monthly premises report, from the day it became valid.
+
+    A group gets a new version on each day on which one of its records landed. The version covers
+    all records landed up to then and is valid until the group's next one. Records are summed up
+    per group and day first, so a window only holds a group's days.
+    """
+    records = clean_incidents(scan_landing(lines, keep_file_columns=True), impute=False)
+    landed = summary_state(records.withColumn("valid_from", F.to_date(LANDED_AT)), [*PREMISES_KEYS, "valid_from"])
+    versions = Window.partitionBy(*PREMISES_KEYS).orderBy("valid_from")
+    so_far = versions.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = landed.select(
+        *PREMISES_KEYS, "valid_from", F.lead("valid_from").over(versions).alias("valid_to"),
+        *(F.sum(name).over(so_far).alias(name) for name in ("total_cases", "cost_sum", "cost_n")))
+    return finish_summary(state, [*PREMISES_KEYS, "valid_from", "valid_to"], with_sum=True)
