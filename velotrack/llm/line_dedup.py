@@ -1,7 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus exactly or nearly.
 
 This is an exact set-similarity join. A line is the set of its five-word shingles, ordered by
-rarity. Two sets can only reach the wanted Jaccard similarity if they share one of their rarest
+rarity. A line of fewer words is one shingle, so only exact repeats match it. Two sets can only reach the wanted Jaccard similarity if they share one of their rarest
 shingles, so only lines that meet in such a prefix are compared. Sizes and positions rule out
 further pairs before the sets themselves are compared.
 """
@@ -24,6 +24,8 @@ PARTS = 8
 #: What identifies a document, and a line in it. Lines are ordered by these columns.
 DOC = ("id", "print")
 PLACE = (*DOC, "pos")
+#: A character of a word.
+LETTER = r"[^ \t\r\n\x0B\f]"
 
 
 def _spaced(text: str) -> Column:
@@ -34,16 +36,14 @@ def _spaced(text: str) -> Column:
     return spaced
 
 
-def _lines(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(id, print, pos, words)`` of every line that has enough words for a shingle.
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(id, print, pos, words)`` of every line that has a word.
 
-    The pattern reads only a line's first words. A filter on the number of split words would make
+    The pattern stops at a line's first word. A filter on the number of split words would make
     Spark split every line twice.
     """
-    space, other = r"[ \t\r\x0B\f]", r"[^ \t\r\x0B\f]"
-    enough = rf"\A{space}*+{other}++(?:{space}++{other}++){{{shingle_words - 1}}}"
     lines = docs.select(*DOC, F.posexplode_outer(F.split("text", "\n")).alias("pos", "line"))
-    return lines.where(F.col("line").rlike(enough)).select(
+    return lines.where(F.col("line").rlike(LETTER)).select(
         *PLACE, F.array_remove(F.split(_spaced("line"), " "), "").alias("words"))
 
 
@@ -71,7 +71,8 @@ def _shingle_sets(lines: DataFrame, levels: Column, shingle_words: int) -> DataF
     """Each line's distinct shingles as sorted numbers, rarest first, and a hash of that set.
 
     A shingle is at most as frequent as its rarest word. That word's frequency level fills the
-    upper bits of the number, and the hash of the shingle the others.
+    upper bits of the number, and the hash of the shingle the others. In the only shingle of a
+    shorter line the missing words are NULL, which neither the minimum nor the hash counts.
     """
 
     def word_number(word: Column) -> Column:
@@ -79,7 +80,7 @@ def _shingle_sets(lines: DataFrame, levels: Column, shingle_words: int) -> DataF
         return _ranked(F.shiftleft(level.cast("long"), 56), F.xxhash64(word))
 
     names = [f"word{i}" for i in range(shingle_words)]
-    count = F.size("numbers") - shingle_words + 1
+    count = F.greatest(F.size("numbers") - shingle_words + 1, F.lit(1))
     shifted = [F.slice("numbers", F.lit(i + 1), count).alias(name) for i, name in enumerate(names)]
     shingles = (lines.select(*PLACE, F.transform("words", word_number).alias("numbers"))
                 .select(*PLACE, *shifted).select(*PLACE, F.arrays_zip(*names).alias("shingles")))
@@ -147,15 +148,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``(id, print, pos)`` of each line that is at least so similar to an earlier line of ``docs``.
 
     ``print`` is a hash of the document's text and ``pos`` counts its lines from 0. Lines are
-    compared in lower case. Lines of fewer than ``shingle_words`` words have no shingle and are
-    never repeats. Documents are ordered by id, a NULL id first, and then by ``print``.
+    compared in lower case. Lines of fewer than ``shingle_words`` words only repeat lines of the same
+    words, and lines without words are never repeats. Documents are ordered by id, a NULL id first, and then by ``print``.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"),
                        F.col(text_col).alias("text"))
     levels = _word_levels(docs)
     n = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1)
-    lines = checkpointed(_shingle_sets(_lines(docs, shingle_words), levels, shingle_words)
+    lines = checkpointed(_shingle_sets(_lines(docs), levels, shingle_words)
                          .select(*PLACE, "line", n.alias("n"), prefix.alias("prefix")))
     firsts = checkpointed(lines.groupBy("line").agg(F.min(F.struct(*PLACE, "n")).alias("first"))
                           .select("line", "first.*"))
@@ -168,7 +169,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = checkpointed(entries.join(members, "token").join(firsts, "line"))
 
     wanted = checkpointed(shared.select(*PLACE).distinct())
-    some = _lines(docs, shingle_words).alias("l").join(small_side(wanted).alias("w"), F.expr(
+    some = _lines(docs).alias("l").join(small_side(wanted).alias("w"), F.expr(
         "l.id <=> w.id AND l.print = w.print AND l.pos = w.pos"), "left_semi")
     sets = checkpointed(_shingle_sets(some, levels, shingle_words).select("line", "tokens"))
 
@@ -180,11 +181,26 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select(*PLACE))
 
 
+def _kept_lines(text: Column, removed: Column) -> Column:
+    """The lines of ``text`` without those at the positions ``removed``.
+
+    The lines are bound to a lambda variable, so that the text is not split again for each of them.
+    """
+    whole = F.array(F.struct(F.split(text, "\n").alias("lines"), removed.alias("removed")))
+
+    def kept(doc: Column) -> Column:
+        lines = doc.getField("lines")
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), doc.getField("removed"))
+        return F.transform(places, lambda i: F.get(lines, i))
+
+    return F.get(F.transform(whole, kept), F.lit(0))
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, all other columns unchanged.
 
-    A document that loses all its lines is dropped. Documents without repeats, NULL and empty texts
+    A document that loses lines and has no word left is dropped. Documents without repeats, NULL and empty texts
     included, stay as they are. Repeated rows count as one document and get equal results.
     """
     found = repeated_lines(docs, id_col, text_col, shingle_words, similarity)
@@ -194,10 +210,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = rows.join(small_side(removed, F.size("removed")),
                        F.col("doc").getField(id_col).eqNullSafe(F.col("id"))
                        & (F.xxhash64(text) == F.col("print")), "left")
-    lines = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-    split = joined.select("doc", "removed", lines.alias("lines"), kept.alias("kept"))
-    left = F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n")
-    return (split.where(F.col("removed").isNull() | (F.size("kept") > 0))
-            .select(F.when(F.col("removed").isNull(), F.col("doc"))
-                    .otherwise(F.col("doc").withField(text_col, left)).alias("doc")).select("doc.*"))
+    whole, kept = F.col("removed").isNull(), _kept_lines(text, F.col("removed"))
+    return (joined.where(whole | F.exists(kept, lambda line: line.rlike(LETTER)))
+            .select(F.when(whole, F.col("doc"))
+                    .otherwise(F.col("doc").withField(text_col, F.array_join(kept, "\n"))).alias("doc"))
+            .select("doc.*"))
