@@ -61,6 +61,16 @@ def test_links_connect_what_all_close_pairs_connect(spark):
         assert {p: found.get(p, p) for p in signed} == expected
 
 
+def test_the_sign_bit_counts_as_one_bit(spark):
+    def linked(*bits):
+        other = 12345 ^ sum(1 << bit for bit in bits)
+        prints = spark.createDataFrame([(12345,), (other - (other >> 63 << 64),)], "fp long")
+        return fingerprint_links(prints, 2).count() > 0
+
+    assert linked(63, 5) and linked(63, 62)
+    assert not linked(63, 62, 61)
+
+
 def test_documents_with_odd_rows(spark):
     text = " ".join(f"word{i}" for i in range(300))
     rows = [(5, text), (3, text.upper()), (9, text + " more"), (4, None), (8, ""), (1, "other text"),

@@ -66,7 +66,8 @@ def _group_links(members: list[int], max_distance: int) -> list[tuple[int, int]]
         root, left = int(left[0]), left[1:]
         reached = [root]
         while reached and len(left):
-            near = np.bitwise_count(left ^ np.int64(reached.pop())) <= max_distance
+            # Of a negative number, bitwise_count counts the bits of its absolute value.
+            near = np.bitwise_count((left ^ np.int64(reached.pop())).view(np.uint64)) <= max_distance
             found = left[near].tolist()
             links += [(other, root) for other in found]
             reached += found
