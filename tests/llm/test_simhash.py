@@ -89,3 +89,12 @@ def test_documents_with_odd_rows(spark):
     ids = [r.doc_id for r in kept.collect()]
     assert sorted(ids) == sorted({r.component_id for r in found})
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_without_an_id_or_with_one_id_are_separate(spark):
+    near, first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(300)) for name in "abcde")
+    rows = [(1, near), (None, near.upper()), (None, first), (None, second), (None, second), (7, third),
+            (7, fourth), (7, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str)
+    assert found == sorted([(1, near), (None, first), (None, second), (7, third), (7, fourth)], key=str)

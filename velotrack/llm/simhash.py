@@ -117,6 +117,29 @@ def fingerprint_links(prints: DataFrame, max_distance: int, group_rows: int = GR
     return links.union(_crowded_links(grouped.where(F.col("size") > group_rows), masks, max_distance))
 
 
+def _placed(docs: DataFrame, id_col: str, text_col: str, shingle_words: int,
+            max_distance: int) -> DataFrame:
+    """``(id, print, fp, first)`` of every row of ``docs``.
+
+    ``print`` is a hash of the text. ``first`` names the document of the component that has the
+    smallest id, a NULL id last, and of several the smallest ``print``.
+    """
+    id_type = docs.schema[id_col].dataType.simpleString()
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"))
+    marked = checkpointed(map_batches(
+        docs.select(key.alias("key"), text_col), f"key struct<id: {id_type}, print: long>, fp long",
+        lambda keys, texts: {"key": keys, "fp": [fingerprint(t, shingle_words) for t in texts]})
+        .select("key.*", "fp"))
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "print")
+    prints = checkpointed(marked.groupBy("fp").agg(F.min(place).alias("first")))
+    parts = checkpointed(connected_components(fingerprint_links(prints, max_distance)))
+    placed = (prints.join(parts, F.col("fp") == F.col("node"), "left")
+              .select("fp", "first", F.coalesce("component", "fp").alias("component")))
+    least = placed.groupBy("component").agg(F.min("first").alias("first"))
+    classes = checkpointed(placed.drop("first").join(least, "component").select("fp", "first"))
+    return marked.join(classes, "fp").select("id", "print", "fp", "first")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row per row of ``docs``: id, ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -126,31 +149,24 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     other. A NULL id is never the smallest unless all ids of its component are NULL. Repeated rows
     stay, and other columns are not read.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    marked = checkpointed(map_batches(
-        docs.select(id_col, text_col), f"id {id_type}, fp long",
-        lambda ids, texts: {"id": ids, "fp": [fingerprint(t, shingle_words) for t in texts]}))
-    prints = checkpointed(marked.groupBy("fp").agg(F.min("id").alias("first")))
-    parts = checkpointed(connected_components(fingerprint_links(prints, max_distance)))
-    placed = (prints.join(parts, F.col("fp") == F.col("node"), "left")
-              .select("fp", "first", F.coalesce("component", "fp").alias("component")))
-    least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    classes = checkpointed(placed.join(least, "component").select("fp", "component_id"))
-    return marked.join(classes, "fp").select(
+    return _placed(docs, id_col, text_col, shingle_words, max_distance).select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
-        "component_id")
+        F.col("first.id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their component, with all their columns.
+    """One row of ``docs`` for each component, with all its columns: that of the smallest id.
 
-    Of repeated rows one stays. Rows with a NULL id stay only where their component has no other.
+    A NULL id counts as the largest. Rows are told apart by id and text, so different texts with one
+    id, or without one, are separate documents. Of repeated rows one stays.
     """
-    classes = near_duplicate_classes(docs, id_col, text_col, shingle_words, max_distance)
-    classes = checkpointed(classes.select(F.col(id_col).alias("_id"), "component_id"))
-    removed = checkpointed(classes.where(~F.col("_id").eqNullSafe(F.col("component_id")))
-                           .select("_id").distinct())
-    kept = docs.join(small_side(removed), docs[id_col].eqNullSafe(F.col("_id")), "left_anti")
-    repeated = classes.groupBy("_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col])
+    placed = _placed(docs, id_col, text_col, shingle_words, max_distance)
+    keys = checkpointed(placed.select(
+        F.col("id").alias("_id"), F.col("print").alias("_print"),
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("print") == F.col("first.print"))).alias("_stays")))
+    removed = checkpointed(keys.where(~F.col("_stays")).select("_id", "_print").distinct())
+    kept = docs.join(small_side(removed), docs[id_col].eqNullSafe(F.col("_id"))
+                     & (F.xxhash64(docs[text_col]) == F.col("_print")), "left_anti")
+    repeated = keys.where("_stays").groupBy("_id", "_print").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col, text_col])
