@@ -26,6 +26,21 @@ def test_page_without_article_element():
     assert main_text(page(links + body, links)) == "\n".join(["Title", LONG.strip(), LONG.strip(), "Short."])
 
 
+def test_values_of_attributes_are_not_names():
+    text = f"<p>{LONG}<a href='/hidden-gems' title='a class=ad b'>Gems</a></p>"
+    for style in ("style='overflow:hidden'", "data-class='ad'", "data-role=banner"):
+        assert main_text(f"<body {style}><div {style}>{text}<p>End</p></div></body>") == f"{LONG}Gems\nEnd"
+
+
+def test_furniture_has_whole_names_and_never_holds_the_article():
+    text = f"<h1>Title</h1><p>{LONG}</p><div class='Share'>Share this</div><p>End</p>"
+    comments = f"<div class='post comments'>{f'<p>{LONG}</p>' * 9}</div>"
+    for wrapper in ("div class='overflow-hidden'", "div class='has-sidebar'", "div class='elementor-widget'",
+                    "div class='widget Blog'", "div hidden", "form id='page'", "div class='modal'"):
+        found = main_text(page(f"<{wrapper}><div class='overlay'>{text}</div></{wrapper.split()[0]}>", comments))
+        assert found == f"Title\n{LONG.strip()}\nEnd"
+
+
 def test_broken_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
     assert main_text("plain < text & more") == "plain < text & more"

@@ -21,7 +21,7 @@ from velotrack.llm.shared import map_batches
 _TOKEN = re.compile(
     r"""<!--(?:>|->|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"]*"|'[^']*')*+>|[^>]*>)""", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 #: Elements without an end tag, and elements whose content is raw text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,13 +29,21 @@ RAW = frozenset("script style textarea title noscript iframe xmp noembed noframe
 #: Elements that are never part of an article's text.
 LEFT_OUT = frozenset("head script style textarea title noscript iframe xmp noembed noframes template "
                      "nav footer aside form button select dialog menu svg canvas object".split())
-#: Class, id and role words that mark page furniture.
+#: Whole class names, ids and roles of page furniture, in lower case with hyphens between words.
 FURNITURE = frozenset(
-    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar "
-    "navigation menu breadcrumb breadcrumbs sidebar complementary contentinfo footer comment comments "
-    "commentlist respond disqus notice notices cookie cookies consent gdpr alert popup modal overlay "
-    "newsletter subscribe subscription signup login search share sharing social related "
-    "recommended pagination pager widget toolbar masthead hidden".split())
+    "ad ads advert adverts advertisement advertising ad-container ad-wrapper ad-slot ad-banner banner sponsor "
+    "sponsored promo promotion nav navbar navigation nav-menu main-nav main-menu site-nav site-navigation "
+    "main-navigation post-navigation menu breadcrumb breadcrumbs sidebar side-bar complementary contentinfo "
+    "footer site-footer page-footer header-menu site-header alert popup pop-up modal overlay newsletter "
+    "newsletter-signup subscribe subscription signup sign-up login search search-form searchform share sharing "
+    "share-buttons social social-links social-media social-share related related-posts related-articles "
+    "related-stories related-links recommended recommendations pagination pager widget widget-area toolbar "
+    "masthead hidden".split())
+#: The same for what can be longer than the article but never holds it.
+REMARKS = frozenset(
+    "comment comments comment-list commentlist comments-area comment-section comments-section post-comments "
+    "respond disqus disqus-thread notice notices cookie cookies cookie-notice cookie-banner cookie-bar "
+    "cookie-consent cookie-policy cookie-law-info-bar consent consent-banner gdpr gdpr-banner".split())
 #: Elements that stand on lines of their own.
 BLOCKS = frozenset(
     "html body address article blockquote center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
@@ -54,6 +62,7 @@ class Node:
     tag: str
     parent: int
     left_out: bool
+    may_hold_article: bool = False  # although it is left out
     parts: list[str | int] = field(default_factory=list)  # texts and numbers of child nodes
     chars: int = 0
     tags: int = 0
@@ -61,16 +70,19 @@ class Node:
     link_tags: int = 0
 
 
-def _is_furniture(tag: str, attributes: str, inside: set[str]) -> bool:
+def _furniture(tag: str, attributes: str, inside: set[str]) -> tuple[bool, bool]:
+    """Whether an element looks like page furniture, and whether it may hold the article all the same."""
     if tag in LEFT_OUT or tag == "header" and not inside & {"article", "main"}:
-        return True
-    for name, value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden" or name.lower() == "aria-hidden" and "true" in value.lower():
-            return True
-        if tag not in ("html", "body", "article", "main") and FURNITURE & set(
-                re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())):
-            return True
-    return False
+        return True, tag == "form"
+    found = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    names = set()
+    if tag not in ("html", "body", "article", "main"):
+        for value in filter(None, map(found.get, ("class", "id", "role"))):
+            names.update(re.sub(r"(?<=[a-z])(?=[A-Z])|_+", "-", value).lower().split())
+    if names & REMARKS:
+        return True, False
+    unseen = "hidden" in found or found.get("aria-hidden", "").lower() == "true"
+    return (True, True) if unseen or names & FURNITURE else (False, False)
 
 
 def parse(html: str) -> list[Node]:
@@ -106,7 +118,7 @@ def parse(html: str) -> list[Node]:
         elif tag in BLOCKS:
             close({"p"}, {"td", "th", "table", "button"})
         inside = {nodes[i].tag for i in stack} if tag == "header" else set()
-        nodes.append(Node(tag, stack[-1], _is_furniture(tag, attributes, inside)))
+        nodes.append(Node(tag, stack[-1], *_furniture(tag, attributes, inside)))
         nodes[stack[-1]].parts.append(len(nodes) - 1)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
@@ -118,21 +130,41 @@ def parse(html: str) -> list[Node]:
 
 
 def _measure(nodes: list[Node]) -> None:
-    """Sum up characters, tags and links from the leaves; furniture counts as absent."""
+    """Sum up characters, tags and links from the leaves; furniture counts as absent.
+
+    Furniture with more text outside links than all of the page around it holds the article. It is
+    then no longer left out, nor is what it stands in.
+    """
+    most, holder = 0, 0
+    for node in nodes:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
     for i in range(len(nodes) - 1, -1, -1):
         node = nodes[i]
-        if node.left_out:
+        if node.left_out and not node.may_hold_article:
             node.chars = node.tags = node.link_chars = node.link_tags = 0
             continue
         node.chars += sum(len("".join(part.split())) for part in node.parts if isinstance(part, str))
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
-        if i:
+        if node.left_out:
+            if node.chars - node.link_chars > most:
+                most, holder = node.chars - node.link_chars, i
+            node.chars = node.tags = node.link_chars = node.link_tags = 0
+        elif i:
             above = nodes[node.parent]
             above.chars += node.chars
             above.tags += node.tags + 1
             above.link_chars += node.link_chars
             above.link_tags += node.link_tags
+    around = []
+    while holder:
+        around.append(nodes[holder])
+        holder = nodes[holder].parent
+    if (most > nodes[0].chars - nodes[0].link_chars
+            and all(node.may_hold_article or not node.left_out for node in around)):
+        for node in around:
+            node.left_out = False
+        _measure(nodes)
 
 
 def density(node: Node, body: Node) -> float:
@@ -148,7 +180,10 @@ def density(node: Node, body: Node) -> float:
 def _main_node(nodes: list[Node]) -> int:
     """The subtree that holds the article."""
     top = next((i for i, node in enumerate(nodes) if node.tag == "body"), 0)
-    densities = [density(node, nodes[top]) for node in nodes]
+    absent: list[bool] = []
+    for i, node in enumerate(nodes):
+        absent.append(node.left_out or i > 0 and absent[node.parent])
+    densities = [0.0 if gone else density(node, nodes[top]) for node, gone in zip(nodes, absent)]
     sums = [0.0] * len(nodes)
     for i in range(len(nodes) - 1, 0, -1):
         sums[nodes[i].parent] += densities[i]
