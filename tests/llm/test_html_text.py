@@ -26,6 +26,16 @@ def test_page_without_article_element():
     assert main_text(page(links + body, links)) == "\n".join(["Title", LONG.strip(), LONG.strip(), "Short."])
 
 
+def test_wrapped_page_without_article_element():
+    links = "<div>" + "<a href='#'>some other story to read</a> " * 20 + "</div>"
+    section = f"<div><h2>Part</h2><p>{LONG}</p><p>{LONG}</p><p>Short.</p></div>"
+    part = ["Part", LONG.strip(), LONG.strip(), "Short."]
+    for start, end in (("<div>", "</div>"), ("<div><div>", "</div></div>")):
+        assert main_text(page(f"{start}{links}{section}{links}{end}")) == "\n".join(part)
+        whole = f"{start}{links}<div><h1>Title</h1><div>{section * 3}</div></div>{links}{end}"
+        assert main_text(page(whole)) == "\n".join(["Title", *part * 3])
+
+
 def test_values_of_attributes_are_not_names():
     text = f"<p>{LONG}<a href='/hidden-gems' title='a class=ad b'>Gems</a></p>"
     for style in ("style='overflow:hidden'", "data-class='ad'", "data-role=banner"):

@@ -1,9 +1,8 @@
 """Main text of web pages by composite text density.
 
 The density of a node is its characters per tag, lowered where much of its text is links. The node
-whose children have the largest sum of densities is the heart of the article. The article is its
-outermost ancestor that the page marks up as one, or else the outermost that is as dense as the
-whole body.
+whose children have the largest sum of densities is the heart of the article. Beside it, the article
+has the parts of the page that are at least as dense as the thinnest element around the heart.
 """
 
 from __future__ import annotations
@@ -49,6 +48,7 @@ BLOCKS = frozenset(
     "html body address article blockquote center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
     "h4 h5 h6 header hgroup hr li main ol p pre section summary table tbody td tfoot th thead tr ul "
     "caption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 header hgroup".split())
 #: A start tag ends these open elements, searched up to the nearest of the others.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -177,36 +177,66 @@ def density(node: Node, body: Node) -> float:
     return node.chars / tags * log(max(node.chars / links * tags / link_tags, 1), base)
 
 
-def _main_node(nodes: list[Node]) -> int:
-    """The subtree that holds the article."""
+def _leave_out_thin_parts(nodes: list[Node]) -> None:
+    """Leave out what is neither the article's heart nor as dense as the threshold.
+
+    The threshold is the least density on the path from the heart up to the body. Beside that path,
+    denser elements are searched for a heart of their own, and headings before the path stay.
+    """
     top = next((i for i, node in enumerate(nodes) if node.tag == "body"), 0)
     absent: list[bool] = []
     for i, node in enumerate(nodes):
         absent.append(node.left_out or i > 0 and absent[node.parent])
     densities = [0.0 if gone else density(node, nodes[top]) for node, gone in zip(nodes, absent)]
     sums = [0.0] * len(nodes)
-    for i in range(len(nodes) - 1, 0, -1):
-        sums[nodes[i].parent] += densities[i]
-    best = max(range(len(nodes)), key=lambda i: (sums[i], densities[i], -i))
-    path = [best]
-    while path[-1]:
-        path.append(nodes[path[-1]].parent)
-    articles = [i for i in path if nodes[i].tag == "article"]
-    mains = [i for i in path if nodes[i].tag == "main"]
-    dense = [i for i in path if i > top and densities[i] >= densities[top]]
-    return (articles or mains or dense or [best])[-1]
+    hearts = list(range(len(nodes)))  # of each node's subtree
+
+    def rank(i: int) -> tuple[float, float, int]:
+        return sums[i], densities[i], -i
+
+    for i in range(len(nodes) - 1, -1, -1):
+        below = (hearts[part] for part in nodes[i].parts if isinstance(part, int))
+        sums[i] = sum(densities[part] for part in nodes[i].parts if isinstance(part, int))
+        hearts[i] = max((i, *below), key=rank)
+
+    def path(start: int, end: int) -> list[int]:
+        found = [start]
+        while found[-1] != end:
+            found.append(nodes[found[-1]].parent)
+        return found
+
+    threshold = min(densities[i] for i in path(hearts[0], 0) if i >= top or i == hearts[0])
+    todo = [0]
+    while todo:
+        end = todo.pop()
+        way = path(hearts[end], end)
+        while len(way) > 1 and nodes[way[0]].tag not in BLOCKS:
+            del way[0]
+        for inner, outer in zip(way, way[1:]):
+            before = True
+            for at, part in enumerate(nodes[outer].parts):
+                if part == inner:
+                    before = False
+                elif isinstance(part, str):
+                    if density(Node("", 0, False, chars=len("".join(part.split()))), nodes[top]) < threshold:
+                        nodes[outer].parts[at] = " "
+                elif densities[part] >= threshold:
+                    todo.append(part)
+                elif not (before and nodes[part].tag in HEADINGS):
+                    nodes[part].left_out = True
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, white space inside a block as single spaces.
 
     Character references are decoded. A NULL or empty page, and one without text, gives an empty
-    string. Nothing inside the chosen subtree is left out but page furniture.
+    string. Nothing inside the article's heart is left out but page furniture.
     """
     nodes = parse(html or "")
     _measure(nodes)
+    _leave_out_thin_parts(nodes)
     lines: list[list[str]] = [[]]
-    todo: list[str | int | None] = [_main_node(nodes)]
+    todo: list[str | int | None] = [0]
     while todo:
         part = todo.pop()
         if part is None:
