@@ -75,11 +75,14 @@ def search_blocks(ids: np.ndarray, queries: np.ndarray, blocks: list[Block],
             block = blocks[b]
             scores = _products(queries[asking], block.weights)
             for q, row in zip(asking, scores):
-                low = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else row.min()
+                others = block.ids != ids[q]
+                row, names = row[others], block.ids[others]
+                if not len(row):
+                    continue
+                low = np.partition(row, -k)[-k] if len(row) > k else row.min()
                 if len(best[q]) == k:
                     low = max(low, -best[q][-1][0])
-                found = [(-int(row[i]), int(block.ids[i])) for i in np.flatnonzero(row >= low)
-                         if block.ids[i] != ids[q]]
+                found = [(-int(row[i]), int(names[i])) for i in np.flatnonzero(row >= low)]
                 best[q] = sorted(best[q] + found)[:k]
     for q, rows in zip(ids, best):
         yield from ((int(q), vector, -score) for score, vector in rows)
