@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotrack.llm.clustering import cluster_vectors
 from velotrack.llm.html_text import extract_text
 from velotrack.llm.language import identify_language, learn_prototypes
 from velotrack.llm.line_dedup import drop_repeated_lines
@@ -83,10 +84,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def _is_finite() -> Column:
+    """Whether an embedding has no NULL, NaN or infinite component."""
+    return F.expr("NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products for every hundredth embedding, on components scaled by 1024."""
-    finite = F.expr("NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))")
-    vectors = load(spark, data_dir, "embeddings").where(finite).select(
+    vectors = load(spark, data_dir, "embeddings").where(_is_finite()).select(
         F.col("vec_id").alias("id"),
         F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("weights"))
     return top_k(vectors, vectors.where("id % 100 = 0"), k=10)
@@ -103,3 +108,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     return extract_text(load(spark, data_dir, "pages"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings of 64 components, scaled by 64, in 16 clusters after three rounds."""
+    vectors = load(spark, data_dir, "embeddings").where(_is_finite() & (F.size("embedding") == 64)).select(
+        F.col("vec_id").alias("id"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("weights"))
+    return cluster_vectors(vectors, k=16, rounds=3).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
