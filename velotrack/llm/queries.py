@@ -6,9 +6,12 @@ and ``labels`` as Parquet tables, and covers its whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotrack.llm.byte_bpe import decoded_bytes, encode_texts, load_ranks
 from velotrack.llm.clustering import cluster_vectors
 from velotrack.llm.html_text import extract_text
 from velotrack.llm.language import identify_language, learn_prototypes
@@ -118,3 +121,17 @@ def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_vectors(vectors, k=16, rounds=3).select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    """A vocabulary file in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes that they decode to."""
+    docs = load(spark, data_dir, "documents")
+    ranks = load_ranks(docs, _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    found = encode_texts(docs.select("doc_id", "text"), ranks).withColumn("decoded", decoded_bytes("token_ids", ranks))
+    return found.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
