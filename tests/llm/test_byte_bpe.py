@@ -64,9 +64,8 @@ def test_neighbouring_chunks_agree_from_the_first_shared_boundary():
 
 def test_white_space_too_long_for_the_tokenizer(plain, monkeypatch):
     text = "a  " + " \n" * 600_000 + "b"
-    found = np.frombuffer(byte_bpe.encode(plain, text), "<u4").tolist()
-    assert plain.decode(found) == text
+    assert plain.decode(byte_bpe.token_ids(plain, text)) == text
     short = "a  " + " \n" * 60 + "b's"
     expected = plain.encode_ordinary(short)
     monkeypatch.setattr(byte_bpe, "LONG_SPACE", 10)
-    assert np.frombuffer(byte_bpe.encode(plain, short), "<u4").tolist() == expected
+    assert byte_bpe.token_ids(plain, short) == expected

@@ -44,14 +44,11 @@ def load_ranks(df: DataFrame, path: str) -> Broadcast:
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
-    """The packed ids of ``text``. Names of special tokens are ordinary text."""
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of ``text``. Names of special tokens are ordinary text."""
     if len(text) < LONG_SPACE or not regex.search(rf"\s{{{LONG_SPACE}}}", text):
-        ids = encoding.encode_ordinary(text)
-    else:
-        ids = [i for piece in regex.finditer(SPLIT, text)
-               for i in encoding._encode_single_piece(piece.group())]
-    return np.array(ids, "<u4").tobytes()
+        return encoding.encode_ordinary(text)
+    return [i for piece in regex.finditer(SPLIT, text) for i in encoding._encode_single_piece(piece.group())]
 
 
 def _slices(batches: Iterator[pa.RecordBatch], cuts_of, size_of) -> Iterator[pa.RecordBatch]:
@@ -133,7 +130,8 @@ def encode_texts(docs: DataFrame, ranks: Broadcast, text_col: str = "text", ids_
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         encoding = _encoding(ranks.value)
-        return pa.array([encode(encoding, text or "") for text in texts.to_pylist()], pa.binary())
+        return pa.array([np.array(token_ids(encoding, text or ""), "<u4").tobytes()
+                         for text in texts.to_pylist()], pa.binary())
 
     is_long = F.coalesce(F.char_length(text_col) > chunk, F.lit(False))
     short = docs.where(~is_long).withColumn(ids_col, encoded(F.col(text_col)))

@@ -21,6 +21,7 @@ from velotrack.llm.packing import pack_documents
 from velotrack.llm.quality_model import score_quality, train_quality
 from velotrack.llm.repetition import measure_repetition
 from velotrack.llm.simhash import near_duplicate_classes
+from velotrack.llm.token_alignment import align_tokens, score_links
 from velotrack.llm.vector_search import top_k
 from velotrack.llm.warc import read_records, write_archives
 from velotrack.tables import load
@@ -135,3 +136,12 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     found = encode_texts(docs.select("doc_id", "text"), ranks).withColumn("decoded", decoded_bytes("token_ids", ranks))
     return found.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in every document."""
+    aligned = align_tokens(load(spark, data_dir, "documents"),
+                           _tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+                           _tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return score_links(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
