@@ -20,6 +20,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velotrack.llm import shared
 from velotrack.llm.byte_bpe import SPLIT, token_ids
@@ -235,7 +236,8 @@ def _blocks(texts: pa.Array) -> Iterator[list[str | None]]:
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
-    yield block
+    if block:
+        yield block
 
 
 @lru_cache(maxsize=2)
@@ -258,11 +260,18 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, id_col:
     with open(vocabulary_path, "rb") as vocabulary, open(model_path, "rb") as model:
         files = context.broadcast((vocabulary.read(), model.read()))
 
-    @F.arrow_udf(ALIGNMENT)
-    def aligned(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_aligner(*files.value).align(block) for block in _blocks(texts)])
-
-    return docs.select(F.col(id_col), aligned(F.col(text_col)).alias("_aligned")).select(id_col, "_aligned.*")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(*files.value)
+        for batch in batches:
+            start = 0
+            for block in _blocks(batch.column(1)):
+                ids = batch.column(0).slice(start, len(block))
+                yield pa.RecordBatch.from_arrays([ids, *aligner.align(block).flatten()], names)
+                start += len(block)
+
+    schema = T.StructType([docs.select(id_col).schema[0], *T.StructType.fromDDL(ALIGNMENT)])
+    names = schema.names
+    return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
 def _scored(links: DataFrame, scores: DataFrame) -> DataFrame:
