@@ -152,7 +152,7 @@ def dedupe_deliveries(lines: DataFrame) -> DataFrame:
 
 def landing_audit(lines: DataFrame) -> DataFrame:
     """Per delivered file: header layout, completeness, copies of its day, off-day records."""
-    records = landing_records(lines)
+    records = landing_records(lines, numbered=False)
     mapped = map_by_header(records.withColumn("_names", F.col("header")))
     data = F.col("complete") & (F.col("start_line") > 1)
     occ_day = F.date_format(normalize_date(F.col("OCC_DATE")), "yyyyMMdd")

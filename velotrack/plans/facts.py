@@ -32,7 +32,7 @@ def clean_without_speed(lines: DataFrame) -> DataFrame:
     The test is on each record's own header after parsing, so no join of the
     lines against a file list is needed.
     """
-    records = landing_records(lines).where(
+    records = landing_records(lines, numbered=False).where(
         F.col("complete") & (F.col("start_line") > 1)
         & (F.array_position(F.col("header"), F.lit(BIKE_SPEED)) == 0))
     mapped = map_by_header(records).select(*[c for c in MASTER_COLUMNS if c != BIKE_SPEED])

@@ -12,15 +12,15 @@ quotes (a CR just before it is dropped), and a last record without such an
 end is incomplete.  Fields map to columns by the header of each file.
 
 Whether a line starts inside a quoted field depends on everything before it in
-the file.  Nearly all lines either keep that state or switch it, so it follows
-from the parity of the switching lines; the rare lines that end in one state
-whatever they start in are resolved first (:func:`_resolved_switches`).  Files are cut into chunks of lines; a
-small per-chunk table (built with map-side aggregation) says which leading
-lines of a chunk continue a quoted record begun earlier, and those few lines
-move to that record's chunk before the one shuffle of the lines.  Every chunk
-then starts at a record, so windows inside each ``(FILE_PATH, chunk)`` find
-the records, number them and gather multi-line ones; a single huge file is
-spread over many tasks.
+the file.  A line's own text tells how it changes that state: it keeps it,
+switches it, or sets it (:func:`_quote_effect`).  Such effects can be composed,
+so a run of lines has an effect of the same kind.  Files are cut into chunks of
+lines.  A small per-chunk table (built with map-side aggregation) composes the
+effects of whole chunks and so says which leading lines of a chunk continue a
+quoted record begun earlier.  Those few lines move to that record's chunk
+before the one shuffle of the lines.  Every chunk then starts at a record, so
+windows inside each ``(FILE_PATH, chunk)`` find the records and gather
+multi-line ones; a single huge file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -91,186 +91,139 @@ def _strip_final_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r\\z", "")
 
 
-def _resolved_switches(lines: DataFrame) -> DataFrame:
-    """``(FILE_PATH, LINE_NO, _switch)`` of the lines that end in a fixed state.
+# What a line or a chunk of lines does to the state "inside a quoted field".
+SETS_OUTSIDE, KEEPS, SWITCHES, SETS_INSIDE = range(4)
 
-    A bare quote in an unquoted field makes such a line: it ends outside
-    quotes even if it starts inside.  Whether it switches the state follows
-    from the last fixed line before it and the number of switches since.
-    Only lines that can change the state are looked at.
+
+def _quote_effect() -> Column:
+    """The effect of a line, from the states it ends in when it starts outside and inside quotes."""
+    line = F.col(LINE)
+    return F.when(F.contains(line, F.lit('"')),
+                  2 * line.rlike(OPEN_FROM_OUTSIDE).cast("int") + line.rlike(OPEN_FROM_INSIDE).cast("int")
+                  ).otherwise(F.lit(KEEPS))
+
+
+def _with_states(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add ``_before`` and ``_after``: 1 where a row of ``df`` starts and ends inside quotes, else 0.
+
+    The first row of each group starts outside.  The state follows from the last row before that sets
+    it and the number of switches since.
     """
-    found = lines.where(F.contains(F.col(LINE), F.lit('"'))).select(
-        FILE_PATH, LINE_NO, F.col(LINE).rlike(OPEN_FROM_OUTSIDE).cast("int").alias("_out"),
-        F.col(LINE).rlike(OPEN_FROM_INSIDE).cast("int").alias("_in")).where("_out = 1 OR _in = 0")
-    upto = Window.partitionBy(FILE_PATH).orderBy(LINE_NO)
-    before = upto.rowsBetween(Window.unboundedPreceding, -1)
-    fixed = F.col("_out") == F.col("_in")
-    counted = found.withColumn("_switches", F.sum(F.when(fixed, 0).otherwise(1)).over(
-        upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    last = F.last(F.when(fixed, F.struct("_out", "_switches")), ignorenulls=True).over(before)
-    state = (F.coalesce(F.col("_last._out"), F.lit(0)) + F.col("_switches")
-             - F.coalesce(F.col("_last._switches"), F.lit(0))) % 2
-    return (counted.withColumn("_last", last).where(fixed)
-            .select(FILE_PATH, LINE_NO, (state != F.col("_out")).cast("long").alias("_switch"))
-            .checkpoint())
-
-
-def landing_records(
-    lines: DataFrame,
-    chunk_lines: int = CHUNK_LINES,
-    switches: DataFrame | None = None,
-) -> DataFrame:
+    effect = F.col("_effect")
+    sets = effect.isin(SETS_OUTSIDE, SETS_INSIDE)
+    value = (effect == SETS_INSIDE).cast("int")
+    switch = (effect == SWITCHES).cast("int")
+    rows = Window.partitionBy(*keys).orderBy(order)
+    counted = df.withColumn("_switches", F.sum(switch).over(
+        rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # In parity, the switches since a row are those up to now plus those up to that row.
+    last_set = F.last(F.when(sets, value + F.col("_switches")), ignorenulls=True).over(
+        rows.rowsBetween(Window.unboundedPreceding, -1))
+    known = counted.withColumn("_before", (F.coalesce(last_set, F.lit(0)) + F.col("_switches") - switch) % 2)
+    return known.withColumn("_after", F.when(sets, value).otherwise((F.col("_before") + switch) % 2)).drop(
+        "_switches")
+
+
+def _chunk_table(base: DataFrame) -> DataFrame:
+    """One row per chunk: the state it starts and ends in, its file's header, where an open record began.
+
+    The table is small and read several times, so it is checkpointed, which also cuts its lineage.
+    """
+    effect = F.col("_effect")
+    # The last line that sets the state, with the state it sets, as one number.
+    last_set = F.max(F.when(effect.isin(SETS_OUTSIDE, SETS_INSIDE),
+                            2 * F.col(LINE_NO).cast("long") + (effect == SETS_INSIDE).cast("int")))
+    stats = base.groupBy(FILE_PATH, "_chunk").agg(
+        last_set.alias("_last_set"),
+        # Lines that only switch the state begin a record of several lines; they are rare.
+        F.collect_list(F.when(effect == SWITCHES, F.col(LINE_NO))).alias("_switches"),
+        F.min(F.when(effect.isin(SETS_OUTSIDE, SWITCHES), F.col(LINE_NO))).alias("_first_close"),
+        F.max(F.when(F.col(LINE_NO) == 1, F.col(LINE))).alias("_h"),
+    )
+    since = F.size(F.filter("_switches", lambda n: n > F.coalesce(F.floor(F.col("_last_set") / 2), F.lit(0)))) % 2
+    stats = stats.withColumn("_effect", F.when(F.col("_last_set").isNull(), F.lit(KEEPS) + since).otherwise(
+        SETS_INSIDE * ((F.col("_last_set") + since) % 2)).cast("int"))
+    stats = _with_states(stats, [FILE_PATH], "_chunk")
+
+    in_file = Window.partitionBy(FILE_PATH).orderBy("_chunk")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A chunk opens a record that runs past its end when a record starts in it and it ends inside quotes.
+    opens = F.when(((F.col("_before") == 0) | F.col("_first_close").isNotNull()) & (F.col("_after") == 1),
+                   F.col("_chunk"))
+    stats = stats.select(
+        FILE_PATH, "_chunk", "_first_close", (F.col("_before") == 1).alias("_open_in"),
+        F.max(opens).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_to"),
+        ((F.last("_after").over(whole_file) == 1)).alias("_file_open"),
+        F.max(opens).over(whole_file).alias("_last_opens"),
+        _strip_final_cr(F.max("_h").over(whole_file)).alias("_h"))
+    checkpoint_root(base.sparkSession)
+    return stats.checkpoint()
+
+
+def _at_their_record(base: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The lines shuffled by chunk, with every line in the chunk where its record begins.
+
+    Leading lines of a chunk that are still inside a quoted field go to the chunk that opened it.
+    Lines after a quote that is never closed are left out: that last record is incomplete anyway.
+    Only chunks that begin inside quotes need this, and they are rare: their table is counted and
+    broadcast only under a row limit, else joined by a shuffle.
+    """
+    never_closed = F.col("_file_open") & (F.col("_carry_to") == F.col("_last_opens"))
+    carry = chunks.where("_open_in").select(
+        FILE_PATH, "_chunk", "_first_close", never_closed.alias("_drop"), "_carry_to")
+    few = carry.count() <= BROADCAST_MAX_ROWS
+    in_head = F.col("_drop").isNotNull() & (F.col("_first_close").isNull() | (F.col(LINE_NO) <= F.col("_first_close")))
+    return (base.join(F.broadcast(carry) if few else carry, [FILE_PATH, "_chunk"], "left")
+            .where(~(in_head & F.coalesce("_drop", F.lit(False))))
+            .withColumn("_chunk", F.when(in_head, F.col("_carry_to")).otherwise(F.col("_chunk")))
+            .drop("_carry_to", "_drop", "_first_close")
+            .repartition(FILE_PATH, "_chunk"))
+
+
+def _records_before(placed: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``FILE_PATH, _chunk, _earlier``: the records in earlier chunks, for files of several chunks."""
+    long_files = chunks.where("_chunk > 0").select(FILE_PATH).distinct()
+    starts = (_with_states(placed.join(long_files, FILE_PATH, "left_semi"), [FILE_PATH, "_chunk"], LINE_NO)
+              .groupBy(FILE_PATH, "_chunk").agg(F.count_if(F.col("_before") == 0).alias("_starts")))
+    earlier = Window.partitionBy(FILE_PATH).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return starts.select(FILE_PATH, "_chunk", F.sum("_starts").over(earlier).alias("_earlier"))
+
+
+def landing_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES, numbered: bool = True) -> DataFrame:
     """Every CSV record of every file, the header record included.
 
     Columns: ``FILE_PATH``, the file-level columns of ``lines``,
     ``start_line`` (the record's first line; the header is line 1), ``text``
     (the record without its final line break), ``complete``, ``header``
-    (the file's column names) and ``record_no`` (0 for the header, then 1, 2,
-    ... in file order).
-
-    Plan: lines are cut into chunks of ``chunk_lines``.  A small per-chunk
-    aggregate (quote parity, first line with an odd number of quotes) shows,
-    before any shuffle, which leading lines of a chunk still belong to a
-    quoted record begun in an earlier chunk; those lines move to that chunk.
-    Every chunk then begins at a record start, so one shuffle by
-    ``(FILE_PATH, chunk)`` and windows inside each chunk find the records and
-    gather the lines of multi-line records.  Lines after a quote left open at
-    the end of a file are not moved: that last record is incomplete anyway.
-
-    An odd line is one that switches between outside and inside quotes.
-    ``switches`` tells this for lines where the line alone does not; it is
-    worked out when the files have such lines.
+    (the file's column names) and, if ``numbered``, ``record_no`` (0 for the
+    header, then 1, 2, ... in file order).
+
+    Numbers of files longer than ``chunk_lines`` take a second look at those
+    files' lines.  Everything else needs the chunk table and one shuffle.
     """
-    line_cols = {FILE_PATH, LINE_NO, LINE, TERMINATED}
-    extra = [c for c in lines.columns if c not in line_cols]
-    has_quote = F.contains(F.col(LINE), F.lit('"'))
-    out_open = F.col(LINE).rlike(OPEN_FROM_OUTSIDE)
-    fixed = has_quote & (out_open == F.col(LINE).rlike(OPEN_FROM_INSIDE))
-    odd = F.when(has_quote, out_open.cast("long")).otherwise(F.lit(0))
-    known = lines
-    if switches is not None:
-        few = switches.count() <= BROADCAST_MAX_ROWS
-        known = lines.join(F.broadcast(switches) if few else switches, [FILE_PATH, LINE_NO], "left")
-        odd = F.coalesce("_switch", odd)
-    base = known.select(
+    extra = [c for c in lines.columns if c not in (FILE_PATH, LINE_NO, LINE, TERMINATED)]
+    base = lines.select(
         FILE_PATH, LINE_NO, LINE, TERMINATED, *extra,
         F.floor((F.col(LINE_NO) - 1) / F.lit(chunk_lines)).cast("long").alias("_chunk"),
-        odd.alias("_odd"),
-    )
-
-    in_file = Window.partitionBy(FILE_PATH).orderBy("_chunk")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = Window.partitionBy(FILE_PATH)
-
-    # Per chunk: its lines, its lines with an odd number of quotes (rare, so
-    # the list is short), and the header line of the file.
-    odd_line = F.when(F.col("_odd") == 1, F.col(LINE_NO))
-    stats = base.groupBy(FILE_PATH, "_chunk").agg(
-        F.max(fixed).alias("_fixed"),
-        F.sum("_odd").alias("_odd_n"),
-        F.min(odd_line).alias("_first_odd"),
-        F.array_sort(F.collect_list(odd_line)).alias("_odd_lines"),
-        F.count(F.lit(1)).alias("_n_lines"),
-        F.min(LINE_NO).alias("_first_line"),
-        F.max(LINE_NO).alias("_last_line"),
-        F.max(F.when(F.col(LINE_NO) == 1, F.col(LINE))).alias("_hdr"),
-    )
-    odd_before = F.coalesce(F.sum("_odd_n").over(earlier), F.lit(0))
-    stats = stats.withColumns({
-        "_open_in": (odd_before % 2) == 1,
-        "_file_open": (F.sum("_odd_n").over(whole_file) % 2) == 1,
-    })
-    # Record starts per chunk, for record numbers: the chunk's lines after its
-    # leading continuation lines, less the lines inside quotes.  In that rest
-    # the odd lines alternate opening and closing a quote; a pair (a, b)
-    # covers b - a continuation lines, and a quote still open at the chunk's
-    # end covers the lines after it.
-    head = (F.when(~F.col("_open_in"), F.lit(0))
-            .when(F.col("_first_odd").isNull(), F.col("_n_lines"))
-            .otherwise(F.col("_first_odd") - F.col("_first_line") + 1))
-    rest_odd = F.when(F.col("_open_in"), F.slice("_odd_lines", 2, 1 << 30)).otherwise(F.col("_odd_lines"))
-    stats = stats.withColumn("_rest_odd", rest_odd)
-    opens = F.filter("_rest_odd", lambda x, i: i % 2 == 0)
-    closes = F.filter("_rest_odd", lambda x, i: i % 2 == 1)
-
-    def total(arr):
-        return F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x)
-
-    inside = (total(closes) - total(F.slice(opens, 1, F.size(closes)))
-              + F.when(F.size(opens) > F.size(closes),
-                       F.col("_last_line") - F.element_at(opens, -1)).otherwise(F.lit(0)))
-    stats = stats.withColumn("_starts", F.col("_n_lines") - head - inside)
-    stats = stats.withColumn(
-        "_records_before", F.coalesce(F.sum("_starts").over(earlier), F.lit(0))).drop(
-        "_odd_lines", "_rest_odd")
-    # A chunk "opens" a record that runs past its end when it holds a record
-    # start (it begins outside quotes or closes the quote it begins in) and
-    # ends inside quotes.
-    has_start = ~F.col("_open_in") | F.col("_first_odd").isNotNull()
-    ends_open = F.col("_open_in") != ((F.col("_odd_n") % 2) == 1)
-    stats = stats.withColumn("_opens", has_start & ends_open)
-    stats = stats.withColumns({
-        "_carry_to": F.max(F.when(F.col("_opens"), F.col("_chunk"))).over(earlier),
-        "_last_opens": F.max(F.when(F.col("_opens"), F.col("_chunk"))).over(whole_file),
-        "_h": _strip_final_cr(F.max("_hdr").over(whole_file)),
-    }).drop("_hdr")
-    # The chunk table is small and read three times below; checkpointing it
-    # to the shared checkpoint folder computes it once and cuts its lineage,
-    # so the lines are scanned once more only for the records themselves.
-    checkpoint_root(lines.sparkSession)
-    stats = stats.checkpoint(eager=True)
+        _quote_effect().alias("_effect"))
+    chunks = _chunk_table(base)
     # Fields past the widest header have no name, so no record is read further.
-    widest, some_fixed = stats.agg(
+    widest, last_chunk = chunks.agg(
         F.max(F.length("_h") - F.length(F.replace(F.col("_h"), F.lit(","), F.lit(""))) + 1),
-        F.max("_fixed")).first()
-    if some_fixed and switches is None:
-        return landing_records(lines, chunk_lines, _resolved_switches(lines))
-    # Leading lines still inside the quote begun earlier go to the chunk that
-    # opened it, unless that quote is never closed.  Only chunks that begin
-    # inside quotes need this, and they are rare: the table is counted and
-    # broadcast only under a row limit, else joined by a shuffle.
-    never_closed = F.col("_file_open") & (F.col("_carry_to") == F.col("_last_opens"))
-    carry = stats.where(F.col("_open_in")).select(
-        FILE_PATH, "_chunk",
-        F.when(~never_closed, F.col("_carry_to")).alias("_carry_to"),
-        never_closed.alias("_drop_head"),
-        F.col("_first_odd").alias("_head_end"),
-    )
-    carry_rows = carry.count()
-    carry_side = F.broadcast(carry) if carry_rows <= BROADCAST_MAX_ROWS else carry
-
-    # The header of every file, spread to all of its chunks so it can be joined
-    # after the shuffle on the shuffle keys.
-    headers = with_csv_fields(stats.select(FILE_PATH, "_chunk", "_h", "_records_before"),
-                              "_h", "header", widest or 1).drop("_h")
-
-    in_head = F.col("_head_end").isNull() | (F.col(LINE_NO) <= F.col("_head_end"))
-    moved = F.col("_carry_to").isNotNull() & in_head
-    placed = (
-        base.join(carry_side, [FILE_PATH, "_chunk"], "left")
-        .where(~(F.coalesce(F.col("_drop_head"), F.lit(False)) & in_head))
-        .withColumn("_chunk", F.when(moved, F.col("_carry_to")).otherwise(F.col("_chunk")))
-        .drop("_carry_to", "_drop_head", "_head_end")
-        .repartition(FILE_PATH, "_chunk")
-    )
-
-    # Inside a chunk, parity starts at 0 on its first line.
-    in_chunk = Window.partitionBy(FILE_PATH, "_chunk").orderBy(LINE_NO)
-    upto_line = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parity = placed.withColumn("_odd_incl", F.sum("_odd").over(upto_line)).withColumns({
-        "_par_before": (F.col("_odd_incl") - F.col("_odd")) % 2,
-        "_par_after": F.col("_odd_incl") % 2,
-    })
-    is_start = F.col("_par_before") == 0
-    located = parity.withColumns({
-        "_rec": F.max(F.when(is_start, F.col(LINE_NO))).over(upto_line),
-        "_rank": F.sum(is_start.cast("long")).over(upto_line),
+        F.max("_chunk")).first()
+    placed = _at_their_record(base, chunks)
+
+    in_chunk = (Window.partitionBy(FILE_PATH, "_chunk").orderBy(LINE_NO)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_start = F.col("_before") == 0
+    located = _with_states(placed, [FILE_PATH, "_chunk"], LINE_NO).withColumns({
+        "_rec": F.max(F.when(is_start, F.col(LINE_NO))).over(in_chunk),
+        "_rank": F.sum(is_start.cast("long")).over(in_chunk),
     })
-
     in_record = (Window.partitionBy(FILE_PATH, "_chunk", "_rec").orderBy(LINE_NO)
                  .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     part = F.struct(F.col(LINE).alias("line"), F.col(TERMINATED).alias("terminated"),
-                    F.col("_par_after").alias("open"))
+                    F.col("_after").alias("open"))
     spans = F.count(F.lit(1)).over(in_record) > 1
     records = (
         located.withColumns({
@@ -288,10 +241,17 @@ def landing_records(
     )
     records = records.withColumn(
         "text", F.when(F.col("complete"), _strip_final_cr(F.col("text"))).otherwise(F.col("text")))
-    return (records.join(headers, [FILE_PATH, "_chunk"], "left")
-            .withColumn("record_no", F.col("_records_before") + F.col("_rank") - 1)
-            .withMetadata("header", {"widest": widest or 1})
-            .drop("_chunk", "_rank", "_records_before"))
+    # The header of every file, spread to all of its chunks so it can be joined
+    # after the shuffle on the shuffle keys.
+    headers = with_csv_fields(chunks.select(FILE_PATH, "_chunk", "_h"), "_h", "header", widest or 1).drop("_h")
+    records = records.join(headers, [FILE_PATH, "_chunk"], "left").withMetadata("header", {"widest": widest or 1})
+    if numbered:
+        number = F.col("_rank") - 1
+        if last_chunk:
+            records = records.join(_records_before(placed, chunks), [FILE_PATH, "_chunk"], "left")
+            number += F.coalesce("_earlier", F.lit(0))
+        records = records.withColumn("record_no", number).drop("_earlier")
+    return records.drop("_chunk", "_rank")
 
 
 def map_by_header(records: DataFrame) -> DataFrame:
@@ -325,7 +285,7 @@ def scan_landing(lines: DataFrame, keep_file_columns: bool = False) -> DataFrame
     columns when ``keep_file_columns``).  Re-sent copies of a day stay, since
     each file contributes its own records.
     """
-    records = landing_records(lines).where(F.col("complete") & (F.col("start_line") > 1))
+    records = landing_records(lines, numbered=False).where(F.col("complete") & (F.col("start_line") > 1))
     mapped = map_by_header(records)
     if keep_file_columns:
         return mapped.drop("complete")
