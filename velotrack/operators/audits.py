@@ -31,7 +31,7 @@ from velotrack.schema import (
     STRING_COLUMNS,
     TERMINATED,
 )
-from velotrack.sources.landing import landing_records, map_by_header, scan_landing
+from velotrack.sources.landing import delivery_of, landing_records, map_by_header, scan_landing
 
 
 def check_area_codes(master: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
@@ -100,19 +100,25 @@ def late_deliveries(lines: DataFrame, hours: float = 24.0) -> DataFrame:
 
 
 def redelivered_days(lines: DataFrame) -> DataFrame:
-    """Occurrence days with more than one file, and whether all their files have equal text.
+    """Occurrence days delivered more than once, and whether all their deliveries have equal text.
 
-    Equality is exact: for every line number of the day, every file has that
-    line and all copies agree in text and termination.
+    Equality is exact: for every line number of the day, every delivery has that
+    line and all copies agree in text and termination.  The part files of one
+    delivery are read one after the other, with the header of the first.
     """
-    files = lines.groupBy(OCC_DAY, FILE_PATH).agg(F.first(BATCH_TS).alias("_batch"))
+    files = lines.groupBy(OCC_DAY, FILE_PATH).agg(
+        F.first(BATCH_TS).alias("_batch"), F.max(LINE_NO).alias("_lines")).withColumn("_delivery", delivery_of())
     days = files.groupBy(OCC_DAY).agg(
-        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("_delivery").alias("deliveries"),
         F.min("_batch").alias("first_batch"),
         F.max("_batch").alias("last_batch"),
     ).where(F.col("deliveries") > 1)
     # Few days are sent again, and only their text is compared.
-    per_line = lines.join(days.select(OCC_DAY), OCC_DAY, "left_semi").groupBy(OCC_DAY, LINE_NO).agg(
+    earlier = Window.partitionBy(OCC_DAY, "_delivery").orderBy(FILE_PATH).rowsBetween(Window.unboundedPreceding, -1)
+    parts = files.join(days.select(OCC_DAY), OCC_DAY, "left_semi").select(
+        FILE_PATH, F.sum(F.col("_lines") - 1).over(earlier).alias("_earlier"))
+    placed = lines.join(parts, FILE_PATH).where(F.col("_earlier").isNull() | (F.col(LINE_NO) > 1))
+    per_line = placed.groupBy(OCC_DAY, F.col(LINE_NO) + F.coalesce("_earlier", F.lit(0))).agg(
         F.count(F.lit(1)).alias("_n"),
         ((F.min(LINE) == F.max(LINE)) & (F.min(TERMINATED) == F.max(TERMINATED))).alias("_same"),
     )
@@ -133,7 +139,7 @@ def union_batches(lines: DataFrame) -> DataFrame:
     per_file = scan_landing(lines, keep_file_columns=True).groupBy(FILE_PATH).agg(
         F.count(F.lit(1)).alias("_records"))
     return files.join(per_file, FILE_PATH, "left").groupBy(OCC_DAY).agg(
-        F.count_distinct(F.regexp_replace(FILE_PATH, "/part-[^/]+$", "")).alias("files"),
+        F.count_distinct(delivery_of()).alias("files"),
         F.coalesce(F.sum("_records"), F.lit(0)).cast("long").alias("records"),
     )
 
@@ -175,7 +181,7 @@ def landing_audit(lines: DataFrame) -> DataFrame:
 
     present_in_master_order = F.filter(master, in_header)
     known_in_file_order = F.filter(header, in_master)
-    copies = F.count(F.lit(1)).over(Window.partitionBy(OCC_DAY))
+    copies = F.size(F.collect_set(delivery_of()).over(Window.partitionBy(OCC_DAY)))
     return per_file.select(
         FILE_PATH,
         OCC_DAY,
@@ -247,7 +253,9 @@ def trace_requests(checked: DataFrame, lines: DataFrame) -> DataFrame:
     requests = checked.where("status = 'ok'").select(
         "REQUEST_ID", "day", F.date_format("REQUESTED_AT", BATCH_FORMAT).alias("asked"))
     sent = lines.groupBy(FILE_PATH).agg(F.first(OCC_DAY).alias("occ_day"), F.first(BATCH_TS).alias("at"))
-    files = sent.join(landing_audit(lines).select(FILE_PATH, "complete"), FILE_PATH).select(
+    # A delivery in several part files is one file, and complete if all its parts are.
+    files = sent.join(landing_audit(lines).select(FILE_PATH, "complete"), FILE_PATH).groupBy(delivery_of()).agg(
+        F.first("occ_day").alias("occ_day"), F.first("at").alias("at"), F.min("complete").alias("complete")).select(
         F.to_date("occ_day", DAY_FORMAT).alias("day"), "at", "complete", F.lit(None).cast("string").alias("asked"))
     asked = requests.select("day", F.col("asked").alias("at"), F.lit(None).cast("boolean").alias("complete"),
                             "asked").distinct()

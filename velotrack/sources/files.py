@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from velotrack.functions import missing_to_null
-from velotrack.schema import MASTER_COLUMNS, MASTER_SCHEMA, STRING_COLUMNS
+from velotrack.schema import MASTER_COLUMNS, MASTER_SCHEMA, STRING_COLUMNS, TERMINATED
+from velotrack.sources.landing import landing_records, map_by_header, number_lines, text_lines
 
 # One CSV dialect for writing and reading: comma-separated, quotes doubled
 # inside quoted fields, NULL as an empty field, values never trimmed.
@@ -44,23 +44,21 @@ def with_missing_as_null(df: DataFrame, columns: list[str] | None = None) -> Dat
     return df.withColumns({c: missing_to_null(c) for c in names})
 
 
-def read_master_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read the master file (a headered CSV file or folder) with the master schema.
+def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the master file (a headered CSV file or a folder of such files) with the master schema.
 
-    Columns are found by their header names, in any order; a missing column is
-    NULL.  All files of a folder share one header.  Quoted fields may span
-    lines, and missing-value tokens become NULL.  A master without embedded
-    line breaks can be read with ``multi_line=False``, which lets Spark split
-    large files across tasks.
+    Columns are found by the header names of each file, in any order; a missing
+    column is NULL.  Quoted fields may span lines, blank lines are skipped, and
+    missing-value tokens become NULL.  A large file is read by several tasks:
+    whether a file split begins inside a quoted field follows from the splits
+    before it (see :mod:`velotrack.sources.landing`).
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    header = reader.csv(path).columns
-    types = {field.name: field.dataType for field in MASTER_SCHEMA}
-    schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
-    found = reader.schema(schema).csv(path)
-    return with_missing_as_null(found.select(*(
-        F.col(name) if name in header else F.lit(None).cast(types[name]).alias(name)
-        for name in MASTER_COLUMNS)))
+    scan = spark.read.schema("value STRING").option("lineSep", "\n").text(path)
+    nothing = F.lit(None).cast("string")
+    # The last line of a master file counts with or without a line break at its end.
+    lines = number_lines(text_lines(scan, nothing, nothing)).withColumn(TERMINATED, F.lit(True))
+    records = landing_records(lines, numbered=False).where("complete AND start_line > 1 AND text != ''")
+    return with_missing_as_null(map_by_header(records).select(*MASTER_COLUMNS))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -72,8 +70,3 @@ def read_csv(spark: SparkSession, path: str, schema=MASTER_SCHEMA) -> DataFrame:
     """Read CSV written by :func:`write_csv` back with the same dialect."""
     df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in STRING_COLUMNS if c in df.columns})
-
-
-def master_columns(df: DataFrame) -> DataFrame:
-    """Select the master columns in master order."""
-    return df.select(*MASTER_COLUMNS)

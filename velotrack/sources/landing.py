@@ -25,6 +25,7 @@ multi-line ones; a single huge file is spread over many tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -309,6 +310,15 @@ DELIVERY_WRITE_OPTIONS = {
 }
 
 
+def delivery_of(path: Column | str = FILE_PATH) -> Column:
+    """The delivery that a file belongs to.
+
+    Spark writes a delivery as one or more part files in a folder of its own, so part files count as
+    their folder.  Any other file is a delivery by itself.
+    """
+    return F.regexp_replace(path, "/part-[^/]+$", "")
+
+
 BOM_BYTES = 3
 COMPRESSED = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
@@ -324,13 +334,35 @@ def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None =
     A byte-order mark is skipped.  A compressed file is taken as complete, since
     one that was cut off cannot be unpacked.
     ``LANDED_AT`` is the file's modification time.  ``days`` (``yyyyMMdd``)
-    restricts the read to those day folders (partition pruning).
+    restricts the read to those day folders (partition pruning).  Files that the
+    folder's own list of retired files names (:func:`retire_files`) are left out.
     """
     schema = "value STRING, occ_day STRING, batch_id STRING"
     scan = spark.read.schema(schema).option("lineSep", "\n").text(root)
     if days is not None:
         scan = scan.where(F.col("occ_day").isin(*days))
-    return number_lines(text_lines(scan, F.col("occ_day"), F.col("batch_id")))
+    lines = number_lines(text_lines(scan, F.col("occ_day"), F.col("batch_id")))
+    retired = _retired_files(spark, root)
+    # Lines are numbered by their place in a file split, so files are left out only afterwards.
+    return lines if retired is None else lines.join(retired, FILE_PATH, "left_anti")
+
+
+#: Folder in a landing folder that lists its retired files.  Spark's readers skip such names.
+RETIRED = "_retired"
+
+
+def _retired_files(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(f"{FILE_PATH} STRING").parquet(f"{root.rstrip('/')}/{RETIRED}").distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def retire_files(files: DataFrame, root: str) -> None:
+    """Take the files in column ``FILE_PATH`` out of the landing folder ``root`` without deleting them."""
+    files.select(FILE_PATH).write.mode("append").parquet(f"{root.rstrip('/')}/{RETIRED}")
 
 
 def text_lines(scan: DataFrame, occ_day: Column, batch_id: Column) -> DataFrame:
