@@ -9,8 +9,6 @@ delivery time have defaults and can be passed by keyword.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from velotrack.functions import (
     report_delay,
     validate_speed,
 )
-from velotrack.operators import audits, forecasts, insights, occurrence, quantiles
+from velotrack.operators import audits, forecasts, inference, insights, occurrence, quantiles
 from velotrack.operators.cleaning import clean_incidents, median_of
 from velotrack.operators.layouts import (
     incident_layout,
@@ -44,7 +42,7 @@ from velotrack.operators.summaries import (
     temporal_summary,
 )
 from velotrack.plans import facts as fact_plans
-from velotrack.plans import ingest, publish
+from velotrack.plans import ids, ingest, publish
 from velotrack.schema import (
     BIKE_COST,
     BIKE_MAKE,
@@ -441,16 +439,40 @@ def reports_from_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(spark, "premise")
 
 
+def landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inferred columns of the landing zone, whose records are published with all of them."""
+    lines = tables.landed_lines(spark, data_dir)
+    target = ParquetTarget(new_work_dir(spark, "inferred"))
+    target.overwrite(inference.infer_schema(lines), "columns")
+    found = target.read(spark, "columns")
+    columns = [(r["column_name"], r["type"]) for r in found.orderBy("column_name").collect()]
+    if columns:
+        target.overwrite(inference.with_inferred_columns(lines, columns), "records")
+    return found
+
+
+def premises_groups_with_stable_ids(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """The groups of the premises report with ids given out before ``cut`` and kept in a second run over all files."""
+    lines = tables.landed_lines(spark, data_dir)
+    store = f"{new_work_dir(spark, 'ids')}/premises"
+    ids.with_stable_ids(spark, ids.premises_groups(lines.where(F.col(LANDED_AT) < F.lit(cut).cast("timestamp_ntz"))),
+                        PREMISES_KEYS, store)
+    return ids.with_stable_ids(spark, ids.premises_groups(lines), PREMISES_KEYS, store).select(
+        "id", *PREMISES_KEYS, "first_seen", "total_cases")
+
+
+def typical_value_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median declared value over the year up to each day, from sketches stored per day."""
+    store = ParquetTarget(new_work_dir(spark, "value-sketches"))
+    store.overwrite(quantiles.daily_value_sketches(tables.master(spark, data_dir)), "days")
+    return quantiles.rolling_median(store.read(spark, "days"))
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly premises report over every landed delivery."""
     return landed_premises_summary(spark, data_dir)
 
 
-def parse_day(text: str) -> dt.date:
-    """A ``yyyy-MM-dd`` text as a date."""
-    return dt.date.fromisoformat(text)
-
-
 # --- SQL statements of the same results, for checking the jobs with DuckDB -----
 # They run over the input tables registered as views under their names.
 

@@ -25,13 +25,12 @@ multi-line ones; a single huge file is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velotrack.functions.columns import bind
-from velotrack.workspace import checkpoint_root
+from velotrack.workspace import checkpoint_root, read_if_written
 from velotrack.schema import (
     BATCH_TS,
     FILE_PATH,
@@ -342,24 +341,15 @@ def read_landing_folder(spark: SparkSession, root: str, days: list[str] | None =
     if days is not None:
         scan = scan.where(F.col("occ_day").isin(*days))
     lines = number_lines(text_lines(scan, F.col("occ_day"), F.col("batch_id")))
-    retired = _retired_files(spark, root)
+    retired = read_if_written(spark, f"{root.rstrip('/')}/{RETIRED}", f"{FILE_PATH} STRING")
     # Lines are numbered by their place in a file split, so files are left out only afterwards.
-    return lines if retired is None else lines.join(retired, FILE_PATH, "left_anti")
+    return lines if retired is None else lines.join(retired.distinct(), FILE_PATH, "left_anti")
 
 
 #: Folder in a landing folder that lists its retired files.  Spark's readers skip such names.
 RETIRED = "_retired"
 
 
-def _retired_files(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(f"{FILE_PATH} STRING").parquet(f"{root.rstrip('/')}/{RETIRED}").distinct()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def retire_files(files: DataFrame, root: str) -> None:
     """Take the files in column ``FILE_PATH`` out of the landing folder ``root`` without deleting them."""
     files.select(FILE_PATH).write.mode("append").parquet(f"{root.rstrip('/')}/{RETIRED}")
