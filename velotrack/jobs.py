@@ -23,7 +23,7 @@ from velotrack.functions import (
     report_delay,
     validate_speed,
 )
-from velotrack.operators import audits, forecasts, inference, insights, occurrence, quantiles
+from velotrack.operators import audits, distinct, forecasts, inference, insights, occurrence, quantiles
 from velotrack.operators.cleaning import clean_incidents, median_of
 from velotrack.operators.layouts import (
     incident_layout,
@@ -468,6 +468,14 @@ def typical_value_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.rolling_median(store.read(spark, "days"))
 
 
+def new_reports_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reports landed in each month, and how many of them had landed before, from daily sketches."""
+    store = ParquetTarget(new_work_dir(spark, "report-sketches"))
+    records = scan_landing(tables.landed_lines(spark, data_dir), keep_file_columns=True)
+    store.overwrite(distinct.daily_report_sketches(records), "days")
+    return distinct.monthly_new_reports(store.read(spark, "days"))
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly premises report over every landed delivery."""
     return landed_premises_summary(spark, data_dir)
