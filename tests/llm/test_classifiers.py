@@ -57,3 +57,18 @@ def test_quality_of_unseen_texts(spark):
     assert np.array_equal(again.weights, model.weights)
     none = train_quality(docs, labels.limit(0), how=Training(sample=10))
     assert none.score("text") == 0.5
+
+
+def test_features_of_the_sample_are_bounded(spark):
+    rng = random.Random(3)
+    rows = [(i, text, i % 2) for i, text in enumerate(texts(rng, ["re", "an", "ti", "on"], 40))]
+    docs = spark.createDataFrame(rows, "_id long, text string, _label int")
+    sizes = [6 * len(features(text)[0]) for _, text, _ in rows]
+    labels = docs.select("_id", F.col("_label").alias("quality"))
+
+    def train(most):
+        return train_quality(docs, labels, id_col="_id", how=Training(sample_bytes=most, epochs=1))
+
+    assert np.array_equal(train(sum(sizes)).weights, train_quality(docs, labels, "_id", how=Training(epochs=1)).weights)
+    assert not np.array_equal(train(sum(sizes) // 2).weights, train(sum(sizes)).weights)
+    assert train(1).score("re an") == 0.5

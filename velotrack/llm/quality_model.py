@@ -10,10 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotrack.llm.shared import map_batches, words
+from velotrack.llm.shared import checkpointed, map_batches, words
 
 BUCKETS = 1 << 16
 _BASE = np.uint64(0x100000001B3)
@@ -24,9 +24,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Training:
-    """``sample`` bounds the labelled rows that the model is fitted on."""
+    """``sample`` bounds the labelled rows that the model is fitted on, ``sample_bytes`` their features."""
 
     sample: int = 6000
+    sample_bytes: int = 1 << 28
     dimensions: int = 8
     epochs: int = 12
     rate: float = 4.0
@@ -96,21 +97,32 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality", how: Training = Training()) -> QualityModel:
     """Fit a model to the labelled documents; labels other than 0 and 1 are ignored.
 
-    At most ``how.sample`` labelled documents are used, chosen by a hash of their id. Tasks turn
-    their whole texts into features, and only those reach the driver. Without labelled documents
+    At most ``how.sample`` labelled documents are used, chosen by a hash of their id, and of those only
+    as many as have ``how.sample_bytes`` of features together. Tasks turn their whole texts into
+    features, and only those reach the driver. Without labelled documents
     every score is 0.5.
     """
     labelled = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
     chosen = labelled.orderBy(F.xxhash64("_id"), "_id", "_label").limit(how.sample)
-    rows = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select("_label", text_col)
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "_id").select("_label", "text")
 
     def extract(found: list[int], texts: list[str | None]) -> dict[str, list]:
         made = [features(text) for text in texts]
         return {"label": found, "used": [u.tobytes() for u, _ in made],
                 "shares": [s.tobytes() for _, s in made]}
 
-    sample = map_batches(rows, "label int, used binary, shares binary", extract).toPandas()
+    made = checkpointed(map_batches(rows, "label int, used binary, shares binary", extract))
+    size = F.octet_length("used") + F.octet_length("shares")
+    # Features are tried in the order of a hash until they fill the space; one row per document decides.
+    places = made.select(F.xxhash64("used", "shares", "label").alias("place"), size.alias("size"))
+    filled = F.sum("size").over(Window.orderBy("place").rangeBetween(Window.unboundedPreceding, 0))
+    first_out = places.withColumn("filled", filled).where(F.col("filled") > how.sample_bytes).agg(
+        F.min("place")).first()[0]
+    if first_out is not None:
+        made = made.where(F.xxhash64("used", "shares", "label") < first_out)
+    sample = made.toPandas()
     sample = sample.sort_values(["used", "shares", "label"])  # the same order in every run
     return _descend([(np.frombuffer(u, np.uint16), np.frombuffer(s, np.float32), label)
                      for label, u, s in sample.itertuples(index=False)], how)

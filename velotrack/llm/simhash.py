@@ -166,7 +166,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias("_id"), F.col("print").alias("_print"),
         (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("print") == F.col("first.print"))).alias("_stays")))
     removed = checkpointed(keys.where(~F.col("_stays")).select("_id", "_print").distinct())
-    kept = docs.join(small_side(removed), docs[id_col].eqNullSafe(F.col("_id"))
-                     & (F.xxhash64(docs[text_col]) == F.col("_print")), "left_anti")
+    # The whole row is one column here, so that names of its fields cannot clash with the keys.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"))
+    kept = rows.join(small_side(removed), F.col("id").eqNullSafe(F.col("_id"))
+                     & (F.col("print") == F.col("_print")), "left_anti")
     repeated = keys.where("_stays").groupBy("_id", "_print").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col, text_col])
+    return (kept if repeated.isEmpty() else kept.dropDuplicates(["id", "print"])).select("row.*")

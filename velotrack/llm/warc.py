@@ -8,6 +8,7 @@ read, neighbouring ones together.
 from __future__ import annotations
 
 import gzip
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 from urllib.parse import quote
@@ -24,6 +25,8 @@ from velotrack.llm.shared import checkpointed, small_side
 SMALLEST_REVISIT = 100
 #: Ranges at most this far apart are read at once, up to that many bytes.
 GAP, LARGEST_READ = 1 << 16, 1 << 23
+#: Bytes of an archive that one task reads at a time.
+SECTION = 1 << 24
 INDEX = ("file string, offset long, length long, page_id long, url string, payload_digest string, "
          "record_type string")
 RECORD = ("page_id long, url string, record_type string, payload_digest string, payload_bytes long, "
@@ -35,6 +38,11 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))])
 
 
+def _filesystem(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for ``folder``, whose address may have Spark's names for S3."""
+    return FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def _urn(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -100,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        filesystem, path = FileSystem.from_uri(folder)
+        filesystem, path = _filesystem(folder)
         filesystem.create_dir(path, recursive=True)
         name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.warc.gz"
         offset = 0
@@ -141,12 +149,12 @@ def _ranges(rows: Iterator[dict]) -> Iterator[list[dict]]:
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that the rows of ``index`` name, with their payloads; revisits have none.
 
-    Filter the index first to read only a selection. The files are spread over the tasks by name,
-    and a task holds one range of at most a few megabytes, or one record, at a time.
+    Filter the index first to read only a selection. Files are spread over the tasks in sections of
+    ``SECTION`` bytes, and a task holds one range of at most a few megabytes, or one record, at a time.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = FileSystem.from_uri(folder)
+        filesystem, path = _filesystem(folder)
         for group in _ranges(row for batch in batches for row in batch.to_pylist()):
             start = group[0]["offset"]
             with filesystem.open_input_file(f"{path}/{group[0]['file']}") as file:
@@ -158,5 +166,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                              | {"url": row["url"]})
             yield pa.RecordBatch.from_pylist(found, schema=_arrow(RECORD))
 
-    ordered = index.select("file", "offset", "length", "url").repartition("file")
+    # The index is far smaller than the archives, so the number of tasks follows from the bytes to read.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // SECTION + index.sparkSession.sparkContext.defaultParallelism
+    ordered = index.select("file", "offset", "length", "url").repartition(
+        tasks, "file", F.floor(F.col("offset") / SECTION))
     return ordered.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
