@@ -23,7 +23,7 @@ from velotrack.functions import (
     report_delay,
     validate_speed,
 )
-from velotrack.operators import audits, distinct, forecasts, inference, insights, occurrence, quantiles
+from velotrack.operators import audits, distinct, forecasts, inference, insights, occurrence, quantiles, series
 from velotrack.operators.cleaning import clean_incidents, median_of
 from velotrack.operators.layouts import (
     incident_layout,
@@ -66,6 +66,7 @@ from velotrack.workspace import new_work_dir
 DEFAULT_DAY = "2022-07-15"
 DEFAULT_DELIVERY = "2022-07-16 00:05:00"
 DEFAULT_CUT = "2022-07-01 00:00:00"
+DEFAULT_MONTH = "2023-12-01"
 
 
 # --- Column rules over the master table -------------------------------------
@@ -417,6 +418,21 @@ def chances_of_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.recovery_chances(tables.master(spark, data_dir))
 
 
+def losses_with_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full value stolen per premises type and month, undeclared values estimated."""
+    return insights.estimated_losses(tables.master(spark, data_dir))
+
+
+def thefts_still_to_be_reported(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Thefts per month as reported by the end of ``month``, as expected in the end, and as known today."""
+    return forecasts.nowcast_thefts(tables.master(spark, data_dir), month)
+
+
+def linked_thefts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series to which thefts close together in place and time belong."""
+    return series.theft_series(tables.raw_master(spark, data_dir))
+
+
 def repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows that repeat an earlier report."""
     return audits.duplicate_reports(tables.raw_master(spark, data_dir))

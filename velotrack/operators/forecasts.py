@@ -1,4 +1,4 @@
-"""Models fitted to the master table: expected thefts per day and chances of recovery.
+"""Models fitted to the master table: expected thefts per day, late reports to come and chances of recovery.
 
 Spark reduces the reports to counts per day or per pattern of values first, so the fits work on
 tables whose size does not depend on the number of reports.
@@ -11,12 +11,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotrack.functions import normalize_date
 from velotrack.operators.cleaning import clean_incidents
 from velotrack.operators.occurrence import daily_case_counts, drop_undated
-from velotrack.schema import BIKE_TYPE, DIVISION, OCC_HOUR, PREMISES_TYPE, ROW_ID
+from velotrack.schema import BIKE_TYPE, DIVISION, OCC_HOUR, PREMISES_TYPE, REPORT_DATE, ROW_ID
 
 #: Days that a forecast covers, and the fewest observed days it needs.
 YEAR_DAYS = 365
@@ -74,6 +75,45 @@ def theft_forecast(master: DataFrame) -> DataFrame:
         .alias("expected"))
 
 
+def nowcast_thefts(master: DataFrame, as_of: str) -> DataFrame:
+    """How many thefts of each month will have been reported in the end, seen from the end of a month.
+
+    ``as_of`` is any day of that month. Per month of occurrence with reports by then: ``reported`` so
+    far, ``expected`` in the end, and ``actual``, all reports known today. Earlier months show by what
+    factor the reports of a month grow from one month of delay to the next (the chain-ladder method),
+    and a recent month is expected to grow likewise. Reports without a readable occurrence time or
+    report day are left out.
+
+    For a delay, only months old enough to have reached it count. Their earlier reports are all
+    reports with a shorter delay, less those of months that are too young. So running sums over one
+    row per delay suffice; both windows hold as many rows as there are months.
+    """
+    def number(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    reported_on, now = normalize_date(REPORT_DATE), F.lit(as_of).cast("date")
+    counts = (drop_undated(master).where(reported_on.isNotNull())
+              .groupBy(F.trunc("occ_ts", "month").alias("month"),
+                       F.greatest(number(reported_on) - number(F.col("occ_ts")), F.lit(0)).alias("delay"))
+              .agg(F.count("*").alias("n"))
+              .withColumn("age", number(now) - number(F.col("month"))))
+    known = F.col("delay") <= F.col("age")
+    months = (counts.groupBy("month", "age").agg(F.sum(F.when(known, F.col("n"))).alias("reported"),
+                                                 F.sum("n").alias("actual")).where("reported > 0"))
+
+    none = F.lit(0).cast("long")
+    steps = counts.where(known).select(F.inline(F.array(
+        F.struct(F.col("delay").alias("step"), F.col("n").alias("delayed"), none.alias("aged")),
+        F.struct(F.col("age").alias("step"), none.alias("delayed"), F.col("n").alias("aged")))))
+    steps = steps.groupBy("step").agg(F.sum("delayed").alias("delayed"), F.sum("aged").alias("aged"))
+    in_order = Window.orderBy("step")
+    earlier = F.sum(F.col("delayed") - F.col("aged")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    growth = steps.withColumn("growth", 1 + F.coalesce(F.try_divide("delayed", earlier), F.lit(0.0)))
+    to_come = F.product("growth").over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    return months.join(growth.select(F.col("step").alias("age"), to_come.alias("to_come")), "age").select(
+        "month", "reported", (F.col("reported") * F.coalesce("to_come", F.lit(1.0))).alias("expected"), "actual")
+
+
 def _as_text(name: str) -> Column:
     """A value as a category of its own, NULL included."""
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("missing"))

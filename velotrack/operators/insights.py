@@ -1,4 +1,4 @@
-"""Further reports: recoveries, late reports, hotspots, area trends and the premises report's history."""
+"""Further reports: recoveries, late reports, hotspots, area trends, full losses and the premises report's history."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from velotrack.operators.cleaning import clean_incidents
 from velotrack.operators.occurrence import drop_undated
 from velotrack.operators.summaries import finish_summary, summary_state
-from velotrack.schema import LANDED_AT, PREMISES_KEYS
+from velotrack.schema import BIKE_COST, BIKE_MAKE, BIKE_MODEL, LANDED_AT, PREMISES_KEYS
 from velotrack.sources.landing import scan_landing
 
 # A report filed more than a week after the occurrence day counts as late.
 LATE_REPORT_HOURS = 168.0
+# A make or model has a typical value of its own from so many declared values on.
+LEAST_DECLARED = 10
 
 
 def recovered_share(facts: DataFrame) -> DataFrame:
@@ -89,3 +91,32 @@ def premises_history(lines: DataFrame) -> DataFrame:
         *PREMISES_KEYS, "valid_from", F.lead("valid_from").over(versions).alias("valid_to"),
         *(F.sum(name).over(so_far).alias(name) for name in ("total_cases", "cost_sum", "cost_n")))
     return finish_summary(state, [*PREMISES_KEYS, "valid_from", "valid_to"], with_sum=True)
+
+
+def estimated_losses(master: DataFrame, least: int = LEAST_DECLARED) -> DataFrame:
+    """The premises report with an estimate for every bicycle whose value nobody declared.
+
+    Per premises type, year and month: ``total_cases``, ``undeclared``, ``declared_value`` and
+    ``full_value``. A value of NULL or 0 counts as undeclared and is estimated as the lower median of
+    the values declared for the same make and model. With fewer than ``least`` of those, the make
+    decides, and then all bicycles; 0 if no value is declared at all. One aggregation yields the
+    medians of all three levels, and reports are summed up per make and model before they meet them.
+    """
+    facts = clean_incidents(master, impute=False)
+    declared = F.col(BIKE_COST).isNotNull() & (F.col(BIKE_COST) != 0)
+    bikes = [BIKE_MAKE, BIKE_MODEL]
+    typical = facts.where(declared).rollup(*bikes).agg(
+        F.grouping_id().alias("level"), F.count("*").alias("n"),
+        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {BIKE_COST})").alias("value"))
+    # The levels 0, 1 and 3 stand for make and model, make alone, and all bicycles.
+    usual = typical.where(F.col("n") >= least)
+    of_model = usual.where("level = 0").select(*bikes, F.col("value").alias("of_model"))
+    of_make = usual.where("level = 1").select(BIKE_MAKE, F.col("value").alias("of_make"))
+    of_all = typical.where("level = 3").select("value").scalar()
+    sums = facts.groupBy(*PREMISES_KEYS, *bikes).agg(
+        F.count("*").alias("cases"), F.count_if(~declared).alias("missing"),
+        F.coalesce(F.sum(F.when(declared, F.col(BIKE_COST))), F.lit(0.0)).alias("declared"))
+    estimate = F.col("missing") * F.coalesce("of_model", "of_make", of_all, F.lit(0.0))
+    return (sums.join(of_model, bikes, "left").join(of_make, BIKE_MAKE, "left").groupBy(*PREMISES_KEYS)
+            .agg(F.sum("cases").alias("total_cases"), F.sum("missing").alias("undeclared"),
+                 F.sum("declared").alias("declared_value"), F.sum(F.col("declared") + estimate).alias("full_value")))
