@@ -13,7 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotrack.llm.shared import checkpointed, small_side
+from velotrack.llm.shared import small_side
+from velotrack.workspace import checkpointed
 
 #: Word frequencies are counted in this many buckets, which bounds the table for any corpus.
 BUCKETS = 1 << 18

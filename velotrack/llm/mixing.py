@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotrack.llm.shared import checkpointed, small_side
+from velotrack.llm.shared import small_side
+from velotrack.workspace import checkpointed
 
 #: A rate above this is drawn as a sum of independent draws with smaller means.
 LARGEST_MEAN = 8

@@ -8,21 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotrack.workspace import checkpoint_root
-
 #: Most rows a table may have to be sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder and read from there.
-
-    Later steps no longer depend on the executors that computed it.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def small_side(df: DataFrame, values: Column | None = None) -> DataFrame:
     """``df``, a checkpointed table of narrow rows, marked for broadcast if it proves to be small.
 

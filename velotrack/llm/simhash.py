@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from velotrack.llm.components import connected_components
-from velotrack.llm.shared import checkpointed, map_batches, small_side, words
+from velotrack.llm.shared import map_batches, small_side, words
+from velotrack.operators.components import connected_components
+from velotrack.workspace import checkpointed
 
 #: The seed of the shingle hash; Spark's xxhash64 function uses the same.
 SEED = 42

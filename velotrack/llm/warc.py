@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotrack.llm.shared import checkpointed, small_side
+from velotrack.llm.shared import small_side
+from velotrack.workspace import checkpointed
 
 #: Payloads below this many bytes are always stored in full.
 SMALLEST_REVISIT = 100
