@@ -292,11 +292,6 @@ def delay_quantiles_by_division(spark: SparkSession, data_dir: str) -> DataFrame
     return quantiles.report_delay_quantiles(landed_facts(spark, data_dir))
 
 
-def incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed facts in the declared incident layout."""
-    return incident_layout(landed_facts(spark, data_dir))
-
-
 def premises_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The premises report in the declared layout."""
     return premises_layout(landed_premises_summary(spark, data_dir))
