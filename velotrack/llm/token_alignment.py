@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from velotrack.llm import shared
 from velotrack.llm.byte_bpe import SPLIT, token_ids
-from velotrack.workspace import new_work_dir
+from velotrack.workspace import checkpointed, new_work_dir
 
 #: Windows that a task remembers at most; then it begins anew.
 WINDOWS = 200_000
@@ -301,7 +301,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
     stored = aligned.sparkSession.read.parquet(folder)
     counts = stored.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("docs"))
     of_first = Window.partitionBy(F.shiftright("pair", ID_BITS))
-    scores = shared.checkpointed(counts.withColumn("best", F.col("docs") == F.max("docs").over(of_first)))
+    scores = checkpointed(counts.withColumn("best", F.col("docs") == F.max("docs").over(of_first)))
     links = stored.select("key", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select(
         "key", F.col("link.pairs").alias("pair"), F.col("link.times").alias("times"))
     sums = _scored(links, scores).groupBy("key").agg(
