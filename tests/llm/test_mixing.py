@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+import math
+import struct
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from velotrack.llm import shared
 from velotrack.llm.mixing import _draws, mix_sources, repetition_rates
 
 
@@ -44,3 +49,38 @@ def test_odd_rows(spark):
     assert mix_sources(docs, F.lit(1.0), 50.0).distinct().count() == 3
     assert mix_sources(docs, F.lit(None)).count() == 0
     assert mix_sources(docs.limit(0), F.lit(1.0)).count() == 0
+
+
+def plain_count(doc_id, rate, seed):
+    """Counts up through a Poisson distribution until it passes a uniform number hashed from the id."""
+    draws, total = max(1, math.ceil(rate / 8)), 0
+    for draw in range(1, draws + 1):
+        number = 42
+        for value in (struct.pack("<i", seed), struct.pack("<i", draw), struct.pack("<q", doc_id)):
+            number = xxh64_intdigest(value, number)
+        uniform = (number >> 11) / 2 ** 53
+        chance = reached = math.exp(-rate / draws)
+        k = 0
+        while reached <= uniform:
+            k += 1
+            chance *= rate / draws / k
+            reached += chance
+        total += k
+    return total
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 1_000_000])
+def test_equals_counting_up_each_distribution(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(shared, "BROADCAST_ROWS", broadcast_rows)
+    rows = [(i, "abc"[i % 3], "x" * (i % 7)) for i in range(-50, 550)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    size = Counter()
+    for _, source, text in rows:
+        size[source] += len(text) + 1
+    weights = {"a": 1.0, "b": 12.0, "c": 0.25}
+    rates = {s: weights[s] / sum(weights.values()) * 4 * sum(size.values()) / size[s] for s in weights}
+    weight = F.when(F.col("source") == "a", 1.0).when(F.col("source") == "b", 12.0).otherwise(0.25)
+    found = Counter(r.doc_id for r in mix_sources(docs, weight, epochs=4.0, seed=5).collect())
+    expected = {i: plain_count(i, rates[source], 5) for i, source, _ in rows}
+    assert found == {i: n for i, n in expected.items() if n}
+    assert max(rates.values()) > 8

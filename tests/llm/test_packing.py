@@ -21,6 +21,35 @@ def test_bins_hold_their_pieces_and_are_well_filled():
     assert pack([], SMALL) == [] and pack([20], SMALL)[0].capacity == 32
 
 
+def plain_pack(sizes, lengths):
+    """The same choices by looking at every open bin for each piece."""
+    bins = []
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    for n, i in enumerate(order):
+        to_come = [sizes[j] for j in order[n + 1:]]
+        fitting = [(free - sizes[i], number) for number, (free, _) in enumerate(bins) if free >= sizes[i]]
+        if fitting:
+            number = min(fitting)[1]
+        else:
+            def cost_per_byte(length):
+                free = length - sizes[i]
+                filled = min(free, sum(to_come)) if free >= min(sizes) else 0
+                return lengths.cost(length) / (sizes[i] + filled)
+
+            number = len(bins)
+            bins.append((min((c for c in lengths.permitted if c >= sizes[i]), key=cost_per_byte), []))
+        free, pieces = bins[number]
+        bins[number] = (free - sizes[i], [*pieces, i])
+    return [(lengths.smallest(sum(sizes[i] for i in pieces)), pieces) for _, pieces in bins]
+
+
+def test_equals_looking_at_every_open_bin():
+    rng = random.Random(4)
+    for n in (1, 2, 7, 60, 300):
+        sizes = [rng.choice([1, 5, 16, 17, 31, 40, 64, rng.randrange(1, 65)]) for _ in range(n)]
+        assert [(b.capacity, b.pieces) for b in pack(sizes, SMALL)] == plain_pack(sizes, SMALL)
+
+
 def test_documents_round_trip(spark):
     texts = ["short", "é" * 200, None, "", "x" * 63, "a\nb", "short"]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "no id")], "doc_id long, text string")
