@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velotrack.schema import FILE_PATH
 from velotrack.sources.landing import csv_fields, landing_records
+from velotrack.workspace import checkpointed
 
 # Column types from narrow to wide, with the Spark type that holds them.
 TYPES = {"INT": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date", "TIMESTAMP": "timestamp_ntz",
@@ -143,7 +144,7 @@ def canonical_makes(makes: DataFrame) -> DataFrame:
     steps = makes.join(step, "make", "left").select("make", "cases", F.coalesce("next", "make").alias("canonical_make"))
     # Each step has ten times the cases of the one before, so 64-bit counts allow fewer than 2**5 steps.
     for _ in range(5):
-        steps = steps.checkpoint()
+        steps = checkpointed(steps)
         ahead = steps.select(F.col("make").alias("canonical_make"), F.col("canonical_make").alias("ahead"))
         steps = steps.join(ahead, "canonical_make").select("make", "cases", F.col("ahead").alias("canonical_make"))
     return steps
