@@ -32,6 +32,7 @@ from velotrack.schema import (
     TERMINATED,
 )
 from velotrack.sources.landing import delivery_of, landing_records, map_by_header, scan_landing
+from velotrack.workspace import checkpointed, stored_keys
 
 
 def check_area_codes(master: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
@@ -230,13 +231,15 @@ def quarantine_bad_rows(lines: DataFrame) -> DataFrame:
 def duplicate_reports(master: DataFrame) -> DataFrame:
     """``ROW_ID, FIRST_ROW_ID`` of rows that repeat an earlier row in every column but ``ROW_ID``.
 
-    A digest finds the few rows that may have an equal, so only those are compared in full. Each
-    set of equal rows is reduced to its first one before the others are joined to it.
+    A digest finds the few rows that may have an equal, so only those are compared in full. The
+    digests that occur more than once are stored and, unless there are very many, sent to the rows,
+    which then need no shuffle. Each set of equal rows is reduced to its first one before the others
+    are joined to it.
     """
     columns = [c for c in master.columns if c != ROW_ID]
     rows = master.select(ROW_ID, F.xxhash64(*columns).alias("digest"), F.struct(*columns).alias("report"))
-    repeated = rows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    rows = rows.join(repeated, "digest", "left_semi")
+    repeated = stored_keys(rows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
+    rows = checkpointed(rows.join(repeated, "digest", "left_semi"))
     firsts = rows.groupBy("digest", "report").agg(F.min(ROW_ID).alias("FIRST_ROW_ID"))
     return (rows.join(firsts, ["digest", "report"]).where(F.col(ROW_ID) > F.col("FIRST_ROW_ID"))
             .select(ROW_ID, "FIRST_ROW_ID"))
