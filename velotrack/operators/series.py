@@ -11,7 +11,7 @@ from velotrack.operators.audits import duplicate_reports
 from velotrack.operators.components import connected_components
 from velotrack.operators.occurrence import drop_undated
 from velotrack.schema import ROW_ID
-from velotrack.workspace import checkpointed
+from velotrack.workspace import checkpointed, stored_keys
 
 EARTH_RADIUS = 6_371_000.0
 AXES = ("x", "y", "z")
@@ -34,7 +34,8 @@ def _located_thefts(master: DataFrame, metres: float, span: int) -> DataFrame:
     ring = EARTH_RADIUS * F.cos(F.radians(lat))
     place = [ring * F.cos(F.radians(lon)), ring * F.sin(F.radians(lon)), EARTH_RADIUS * F.sin(F.radians(lat))]
     edge = metres / 1.74  # a little less than metres / sqrt(3)
-    rows = (drop_undated(master).where(usable).join(duplicate_reports(master), ROW_ID, "left_anti")
+    repeats = stored_keys(duplicate_reports(master).select(ROW_ID))
+    rows = (drop_undated(master).where(usable).join(repeats, ROW_ID, "left_anti")
             .select(ROW_ID, "EVENT_UNIQUE_ID", _seconds("occ_ts").alias("at"),
                     *(value.alias(axis) for value, axis in zip(place, AXES))))
     return rows.select("*", *(F.floor(F.col(axis) / edge).alias(f"cell_{axis}") for axis in AXES),
