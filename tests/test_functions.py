@@ -93,3 +93,11 @@ def test_missing_tokens_are_exact(spark):
 ])
 def test_parse_request_day(spark, text, day):
     assert one_column(spark, [text], parse_request_day) == [day]
+
+
+def test_dates_are_read_by_compiled_expressions(spark):
+    rows = spark.createDataFrame([("2021-02-03 04:05",)], "text string")
+    read = rows.select(parse_timestamp("text"), normalize_date("text"))
+    # Spark interprets lambda functions row by row.
+    assert "lambda" not in read._jdf.queryExecution().optimizedPlan().toString()
+    assert [str(value) for value in read.first()] == ["2021-02-03 04:05:00", "2021-02-03"]
