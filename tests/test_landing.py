@@ -110,6 +110,15 @@ def test_small_chunks_give_same_records(built_lines):
         assert full == chunked, size
 
 
+def test_only_values_that_span_lines_are_shuffled(spark, built_lines):
+    lines, _ = built_lines
+    plain = landing_records(lines.where("FILE_PATH IN ('/z/c.csv', '/z/e.csv')"))
+    spanning = landing_records(lines)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (plain, spanning)]
+    assert ["Window" in plan for plan in plans] == [False, True]
+    assert sorted(r.record_no for r in plain.collect()) == [0, 0, 1, 2]
+
+
 def _compare_with_model(spark, data_dir, chunk_lines=None):
     from velotrack.sources.landing import map_by_header
     pdf = pd.read_parquet(os.path.join(data_dir, "landed_lines.parquet"))
