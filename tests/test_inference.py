@@ -7,6 +7,8 @@ import random
 from collections import Counter
 
 from test_landing import lines_of
+from velotrack import jobs
+from velotrack.operators import inference
 from velotrack.operators.inference import (
     canonical_makes,
     infer_schema,
@@ -15,6 +17,7 @@ from velotrack.operators.inference import (
     with_inferred_columns,
 )
 from velotrack.schema import LINES_SCHEMA
+from velotrack.sources.landing import landing_records
 
 
 def test_types_of_all_header_names(spark):
@@ -37,6 +40,21 @@ def test_types_of_all_header_names(spark):
         (-2, 7, 0.5, dt.datetime(2021, 1, 2, 3, 4, 5), None, None), (None, 3000000000, None, None, "b", "2021-02-30")]
 
 
+def test_landed_files_are_searched_for_records_once(spark, tmp_path, monkeypatch):
+    searches = []
+
+    def counted(lines, **options):
+        searches.append(lines)
+        return landing_records(lines, **options)
+
+    monkeypatch.setattr(inference, "landing_records", counted)
+    lines = spark.createDataFrame(lines_of("/1", "a,b\n1,x\n") + lines_of("/2", 'b\n"y\nz"\n'), LINES_SCHEMA)
+    lines.write.parquet(f"{tmp_path}/landed_lines.parquet")
+    found = {r.column_name: (r.type, r.files, r.n_null) for r in jobs.landing_schema(spark, str(tmp_path)).collect()}
+    assert found == {"a": ("INT", 1, 0), "b": ("STRING", 2, 0)}
+    assert len(searches) == 1
+
+
 def test_sources_vote_for_the_order_of_day_and_month(spark):
     texts = [(1, 1, "25/03/2021"), (2, 1, "03/04/2021"), (3, 1, "04/13/2021"), (4, 1, "26/03/2021"), (5, 1, None),
              (6, 2, "03/25/2021"), (7, 2, "03/04/2021"), (8, 2, "31/02/2021"), (9, 3, "03/04/2021"), (10, 3, "05/05/2021"),

@@ -454,11 +454,12 @@ def landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred columns of the landing zone, whose records are published with all of them."""
     lines = tables.landed_lines(spark, data_dir)
     target = ParquetTarget(new_work_dir(spark, "inferred"))
-    target.overwrite(inference.infer_schema(lines), "columns")
+    records = inference.all_records(lines)
+    target.overwrite(inference.infer_schema(lines, records), "columns")
     found = target.read(spark, "columns")
     columns = [(r["column_name"], r["type"]) for r in found.orderBy("column_name").collect()]
     if columns:
-        target.overwrite(inference.with_inferred_columns(lines, columns), "records")
+        target.overwrite(inference.with_inferred_columns(lines, columns, records), "records")
     return found
 
 

@@ -20,26 +20,40 @@ _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _fitting_types(value: Column) -> Column:
-    """The types that hold ``value`` as one number: bit ``i`` for the ``i``-th of ``TYPES``."""
-    integer = value.rlike(_INTEGER)
-    date = value.rlike(_DATE) & value.try_cast("date").isNotNull()
-    fits = [integer & value.try_cast("int").isNotNull(), integer & value.try_cast("bigint").isNotNull(),
-            value.rlike(_DECIMAL), date,
-            date | value.rlike(_TIME) & value.try_cast("timestamp_ntz").isNotNull(),
-            F.lower(value).isin("true", "false"), F.lit(True)]
-    return sum((F.when(fit, 1 << i).otherwise(0) for i, fit in enumerate(fits)), F.lit(0))
+    """The types that hold ``value`` as one number: bit ``i`` for the ``i``-th of ``TYPES``.
 
-
-def infer_schema(lines: DataFrame) -> DataFrame:
+    The first character and the length rule out most types, so most values meet few patterns.
+    """
+    bit = {name: 1 << i for i, name in enumerate(TYPES)}
+    length = F.length(value)
+    date = (length == 10) & value.rlike(_DATE) & value.try_cast("date").isNotNull()
+    time = (length == 19) & value.rlike(_TIME) & value.try_cast("timestamp_ntz").isNotNull()
+    integer = (F.when(~value.rlike(_INTEGER), 0)
+               .when(value.try_cast("int").isNotNull(), bit["INT"] | bit["BIGINT"])
+               .when(value.try_cast("bigint").isNotNull(), bit["BIGINT"]).otherwise(0))
+    # Signs, the point and digits all come before the colon; letters come after it.
+    numeric = (F.when(date, bit["DATE"] | bit["TIMESTAMP"]).when(time, bit["TIMESTAMP"])
+               .when(value.rlike(_DECIMAL), bit["DOUBLE"] + integer).otherwise(0))
+    boolean = length.isin(4, 5) & F.lower(value).isin("true", "false")
+    return bit["STRING"] + F.when(value < ":", numeric).when(boolean, bit["BOOLEAN"]).otherwise(0)
+
+
+def all_records(lines: DataFrame) -> DataFrame:
+    """The records of the landed files, to pass to both :func:`infer_schema` and :func:`with_inferred_columns`."""
+    return landing_records(lines, numbered=False)
+
+
+def infer_schema(lines: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """The columns that the headers of the landed files name, with the narrowest type for all their values.
 
     One row per header name: ``column_name``, ``type``, ``files`` that have the
     column and ``n_null``, the empty fields in those files' records.  A column
     without values is a ``STRING``.  The types that fit are combined over all
     values by a bitwise AND, so each task sends one row per column.  If a header
-    repeats a name, its first column counts.
+    repeats a name, its first column counts.  ``records`` are those of ``lines``
+    if they were found before.
     """
-    records = landing_records(lines, numbered=False)
+    records = all_records(lines) if records is None else records
     fields = csv_fields(F.col("text"), records.schema["header"].metadata["widest"])
     is_header = F.col("start_line") == 1
     values = (records.where(is_header | F.col("complete"))
@@ -58,16 +72,17 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     return found.select("column_name", narrowest.alias("type"), "files", "n_null")
 
 
-def with_inferred_columns(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+def with_inferred_columns(lines: DataFrame, columns: list[tuple[str, str]],
+                          records: DataFrame | None = None) -> DataFrame:
     """All landed records with the given ``(name, type)`` columns; NULL where a file lacks one.
 
     Spark does not tell names apart by case, so a name that differs from an earlier one in case only
     gets a number.
     """
-    records = landing_records(lines, numbered=False).where("complete AND start_line > 1")
+    records = all_records(lines) if records is None else records
     widest = records.schema["header"].metadata["widest"]
     places = F.array(*(F.array_position("header", F.lit(name)).cast("int") for name, _ in columns))
-    parsed = records.select(FILE_PATH, csv_fields(F.col("text"), widest).alias("fields"), places.alias("places"))
+    parsed = records.where("complete AND start_line > 1").select(FILE_PATH, csv_fields(F.col("text"), widest).alias("fields"), places.alias("places"))
     used: set[str] = set()
     selected = []
     for i, (name, kind) in enumerate(columns):
