@@ -35,3 +35,14 @@ def test_single_day_read_prunes_partitions(spark, small_dir, workdir):
     plan = _plan(df)
     assert "PartitionFilters: [" in plan and "occ_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert {r.OCC_DAY for r in df.select("OCC_DAY").distinct().collect()} == {day}
+
+
+def test_numbering_lines_reads_their_files_once(spark, workdir):
+    folder = os.path.join(workdir, "occ_day=20220101", "batch_id=20220102000000")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("ROW_ID\n1\n2")
+    lines = read_landing_folder(spark, workdir)
+    assert _plan(lines).count("FileScan text") == 1
+    assert [tuple(r) for r in lines.orderBy("LINE_NO").select("LINE_NO", "LINE", "TERMINATED").collect()] == [
+        (1, "ROW_ID", True), (2, "1", True), (3, "2", False)]
