@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from velotrack import jobs, tables
+from velotrack.functions.columns import normalize_date, parse_number
 from velotrack.plans import ingest
 from velotrack.sources.landing import read_landing_folder
 
@@ -46,3 +47,13 @@ def test_numbering_lines_reads_their_files_once(spark, workdir):
     assert _plan(lines).count("FileScan text") == 1
     assert [tuple(r) for r in lines.orderBy("LINE_NO").select("LINE_NO", "LINE", "TERMINATED").collect()] == [
         (1, "ROW_ID", True), (2, "1", True), (3, "2", False)]
+
+
+def test_dates_and_numbers_are_read_without_trimming_them_first(spark):
+    texts = spark.createDataFrame([(" \t2021-1-02\r\n",), ("\x0b2021-01-02\x0c",), ("2021-01-02\tx",), (" 2021-01-02 x",),
+                                   ("\t-1.5e1 ",), ("\n.5\x0b",), ("1 5",), ("\xa07",)], "v STRING")
+    read = texts.select(normalize_date("v").cast("string"), parse_number("v"))
+    assert "trim" not in _plan(read)
+    day = "2021-01-02"
+    assert [tuple(r) for r in read.collect()] == [(day, None), (day, None), (None, None), (day, None),
+                                                  (None, -15.0), (None, 0.5), (None, None), (None, None)]
