@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from velotrack.operators.cleaning import impute_speed
+from velotrack.operators.summaries import PREMISES_KEYS, merge_summary_state, summary_state
 from velotrack.plans.publish import RunningTables, publish_facts_and_summaries
 from velotrack.sources.sinks import ParquetTarget
 
@@ -47,3 +50,11 @@ def test_only_new_facts_are_written_while_the_median_stays(spark, workdir):
             assert _rows(found) == _rows(expected), name
     # The median is none, then 3 twice, and 9 from the fourth time on.
     assert target.written == [1, 4, 2, 9, 1]
+
+
+def test_states_of_several_parts_merge_into_one_row_per_group(spark):
+    rows = spark.createDataFrame([(1, None, 2024, 1, 5, 1, None, 2.5), (2, None, 2024, 1, 5, 1, None, 0.0),
+                                  (3, "Outside", 2024, 1, 5, 1, None, None), (4, None, 2024, 1, 5, 1, None, 4.0)], FACTS)
+    parts = [summary_state(rows.where(F.col("ROW_ID") == i), PREMISES_KEYS) for i in range(1, 5)]
+    merged = merge_summary_state(parts[0].union(parts[1]), parts[2].union(parts[3]), PREMISES_KEYS)
+    assert _rows(merged) == _rows(summary_state(rows, PREMISES_KEYS))
